@@ -140,3 +140,45 @@ def top_sessions(snapshot: DataFrame, page_size: int = 1000, offset: int = 0) ->
         "brand", "date", "rank", *DIMENSIONS, "product_id", "product_title",
         "sessions", "sessions_with_cart_additions",
     )
+
+
+def report_facts(rows: DataFrame, chosen: DataFrame, with_hour: bool) -> DataFrame:
+    """Kept report rows as snapshot (or hourly detail) facts: blanks folded, counts as longs, product attached.
+
+    Rows are not merged; each keeps its (fetch_id, row_index) identity.
+    """
+    from storelens.functions.expressions import count_from_text
+
+    kept = rows.where(F.col("reason").isNull())
+    hour = [F.col("hour_of_day").cast("int").alias("hour")] if with_hour else []
+    facts = kept.select(
+        "fetch_id", "row_index", "brand", "date", *hour, *clean_dimensions(),
+        count_from_text("sessions").alias("sessions"),
+        count_from_text("sessions_with_cart_additions").alias("sessions_with_cart_additions"),
+    )
+    out = attach_products(facts, chosen)
+    return out.select(
+        "fetch_id", "row_index", "brand", "date", *(["hour"] if with_hour else []), *DIMENSIONS,
+        "product_id", "product_title", "sessions", "sessions_with_cart_additions",
+    )
+
+
+def report_summary(rows: DataFrame) -> DataFrame:
+    """Dense 24-hour summary of the chosen hourly-total runs; a repeated hour keeps its last row."""
+    from storelens.functions.expressions import count_from_text
+    from storelens.sources.report_pages import last_row_per_hour
+
+    kept = rows.where(F.col("reason").isNull()).select(
+        "brand", "date", F.col("hour_of_day").cast("int").alias("hour"), "page_offset", "row_index",
+        count_from_text("sessions").alias("sessions"),
+        count_from_text("sessions_with_cart_additions").alias("sessions_with_cart_additions"),
+    )
+    last = last_row_per_hour(kept)
+    days = rows.select("brand", "date").distinct()
+    grid = days.select("brand", "date", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
+    return grid.join(last, ["brand", "date", "hour"], "left").select(
+        "brand", "date", "hour",
+        F.coalesce("sessions", F.lit(0)).cast("long").alias("number_of_sessions"),
+        F.coalesce("sessions_with_cart_additions", F.lit(0)).cast("long").alias("number_of_atc_sessions"),
+        F.lit(None).cast("long").alias("adjusted_number_of_sessions"),
+    )

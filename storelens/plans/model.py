@@ -101,3 +101,31 @@ class StoreModel:
     @cached_property
     def product_daily(self) -> DataFrame:
         return P.product_daily_performance(self.product_hourly)
+
+    # landed report pages -----------------------------------------------------
+    @cached_property
+    def classified_reports(self) -> DataFrame:
+        from storelens.sources import report_pages as RP
+
+        return RP.classify_responses(self.inputs.report_pages)
+
+    @cached_property
+    def decoded_reports(self) -> DataFrame:
+        from storelens.sources import report_pages as RP
+
+        return RP.decode_report_pages(self.classified_reports)
+
+    @cached_property
+    def report_audit(self) -> DataFrame:
+        from storelens.sources import report_pages as RP
+
+        return RP.audit_report_pages(self.classified_reports)
+
+    def report_rows(self, report: str) -> DataFrame:
+        """Decoded rows of the chosen complete run per usable brand-day, each with a reject ``reason``."""
+        from storelens.sources import report_pages as RP
+
+        runs = RP.chosen_runs(self.report_audit, self.usable_brands, report)
+        if report == "hourly_total":
+            return RP.summary_rows(self.decoded_reports, runs)
+        return RP.report_rows(self.decoded_reports, runs, with_hour=(report == "hourly_detail"))

@@ -257,3 +257,36 @@ def product_type_sales_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 def conform_output(df: DataFrame, name: str) -> DataFrame:
     """Cast a stored table's rows to its declared schema."""
     return schemas.conform(df, schemas.STORED[name])
+
+
+# --- landed report pages ---------------------------------------------------------------
+
+def decode_report_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return StoreModel(spark, tables_dir).decoded_reports
+
+
+def audit_report_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return StoreModel(spark, tables_dir).report_audit
+
+
+def report_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = StoreModel(spark, tables_dir)
+    return S.report_facts(m.report_rows("daily"), m.chosen_mapping, with_hour=False)
+
+
+def report_hourly_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = StoreModel(spark, tables_dir)
+    return S.report_facts(m.report_rows("hourly_detail"), m.chosen_mapping, with_hour=True)
+
+
+def report_hourly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return S.report_summary(StoreModel(spark, tables_dir).report_rows("hourly_total"))
+
+
+def report_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected rows of every chosen report run, with the reason."""
+    m = StoreModel(spark, tables_dir)
+    cols = ["fetch_id", "row_index", "run_id", "brand", "date", "report", "reason"]
+    parts = [m.report_rows(r).where(F.col("reason").isNotNull()).select(*cols)
+             for r in ("daily", "hourly_detail", "hourly_total")]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
