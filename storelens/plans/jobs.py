@@ -331,3 +331,25 @@ def refresh_today(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> D
 def backfill_from_report_pages(spark: SparkSession, tables_dir: str, start: str = SPAN_START,
                                end: str = SPAN_END) -> DataFrame:
     return StoreJobs(spark, tables_dir).backfill_from_report_pages(start, end)
+
+
+def export_product_hourly(spark: SparkSession, tables_dir: str, url: str | None = None,
+                          table: str = "product_hourly") -> DataFrame:
+    """Export the hourly product rollup to a JDBC database, replacing each brand-day there.
+
+    Without ``url``, an in-memory embedded database private to this process is used.
+    Returns the table read back, audit column left out.
+    """
+    import uuid
+
+    from storelens.plans.model import StoreModel
+    from storelens.sources.jdbc import JdbcTarget
+
+    driver = None
+    if url is None:
+        url = f"jdbc:derby:memory:storelens_{uuid.uuid4().hex[:12]};create=true"
+        driver = "org.apache.derby.jdbc.EmbeddedDriver"
+    target = JdbcTarget(spark, url, table, schemas.PRODUCT_HOURLY, driver=driver)
+    rollup = StoreModel(spark, tables_dir).product_hourly.checkpoint()
+    target.replace_days(rollup, batch_size=500)
+    return target.read()
