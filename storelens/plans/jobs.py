@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens import schemas
-from storelens.functions.expressions import local_date
+from storelens.functions.expressions import local_date, local_hour
 from storelens.operators import brands as B
 from storelens.operators import mapping as M
 from storelens.operators import marts
@@ -353,3 +353,32 @@ def export_product_hourly(spark: SparkSession, tables_dir: str, url: str | None
     rollup = StoreModel(spark, tables_dir).product_hourly.checkpoint()
     target.replace_days(rollup, batch_size=500)
     return target.read()
+
+
+def replace_days(spark: SparkSession, tables_dir: str, start: str = SPAN_START, end: str = SPAN_END) -> DataFrame:
+    """Store session records per brand, local day and hour with brand-day replacement, twice.
+
+    The requested scope is every brand seen in the records times every day of the
+    range, so days without records are cleared; the second run leaves the table
+    as the first one did. Returns the rows held per brand-day after both runs.
+    """
+    from storelens.sources.tables import read_table
+
+    s, e = B.day_range(start, end)
+    records = read_table(spark, tables_dir, "web_sessions")
+    counts = (
+        records.groupBy("brand", local_date("started_at").alias("date"), local_hour("started_at").alias("_h"))
+        .agg(F.count(F.lit(1)).alias("records"), F.count_distinct("session_id").alias("sessions"))
+    )
+    schema = schemas._s(
+        ("hour", schemas.T.IntegerType(), False),
+        ("records", schemas.T.LongType(), False),
+        ("sessions", schemas.T.LongType(), False),
+        ("brand", schemas.T.StringType(), False),
+        ("date", schemas.T.DateType(), False),
+    )
+    rows = counts.select(F.col("_h").cast("int").alias("hour"), "records", "sessions", "brand", "date")
+    scope = records.select("brand").distinct().select("brand", F.explode(B.days_column(s, e)).alias("date"))
+    wh = Warehouse(spark, scratch_dir(spark, "replace-days"))
+    wh.replace_days(rows, "session_records_hourly", scope, schema)
+    return wh.replace_days(rows, "session_records_hourly", scope, schema)

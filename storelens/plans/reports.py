@@ -290,3 +290,46 @@ def report_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     parts = [m.report_rows(r).where(F.col("reason").isNotNull()).select(*cols)
              for r in ("daily", "hourly_detail", "hourly_total")]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+# --- live API sources, replayed from the landed responses --------------------------------
+
+def fetch_report_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetch every report of every usable brand-day that has recorded responses, replaying them."""
+    import json
+
+    from storelens.sources import api
+
+    api.register(spark)
+    m = StoreModel(spark, tables_dir)
+    wanted = (
+        m.inputs.report_pages.join(m.usable_brands.select("brand"), "brand", "left_semi")
+        .select("brand", F.date_format("report_date", "yyyy-MM-dd").alias("date"), "report")
+        .distinct()
+    )
+    requests = [r.asDict() for r in wanted.collect()]
+    return (
+        spark.read.format("storelens_report_pages")
+        .option("requests", json.dumps(requests))
+        .option("transport", "storelens.sources.api:ReplayTransport")
+        .option("report_pages", f"{tables_dir}/report_pages.parquet")
+        .load()
+    )
+
+
+def fetch_catalog_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetch the catalog of every usable brand, replaying its latest recorded sync."""
+    import json
+
+    from storelens.sources import api
+
+    api.register(spark)
+    m = StoreModel(spark, tables_dir)
+    requests = [r.asDict() for r in m.usable_brands.select("brand").collect()]
+    return (
+        spark.read.format("storelens_catalog_pages")
+        .option("requests", json.dumps(requests))
+        .option("transport", "storelens.sources.api:ReplayTransport")
+        .option("catalog_pages", f"{tables_dir}/catalog_pages.parquet")
+        .load()
+    )
