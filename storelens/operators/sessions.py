@@ -21,31 +21,37 @@ def clean_dimensions() -> list:
     return cols
 
 
+def one_record_per_session(sessions: DataFrame) -> DataFrame:
+    """The record that stands for each session_id: earliest received, ties broken on the other columns.
+
+    One hash aggregation keyed by session_id (no skew: ids are near unique);
+    partial aggregation folds re-deliveries before the shuffle.
+    """
+    cols = ["received_at", "brand", "started_at", *DIMENSIONS, "human_or_bot_session", "added_to_cart"]
+    first = sessions.groupBy("session_id").agg(F.min(F.struct(*cols)).alias("_r"))
+    return first.select("session_id", *[F.col(f"_r.{c}").alias(c) for c in cols])
+
+
 def counted_sessions(
     sessions: DataFrame,
     brands: DataFrame,
     tz: str = DEFAULT_TZ,
     require_path: bool = False,
 ) -> DataFrame:
-    """One row per counted session: usable brand, class 'human' or 'bot', each session_id once.
-
-    Adds the local ``date`` and ``hour`` of ``started_at``, cleans the dimensions
-    and turns the cart flag into a non-NULL boolean ``atc``. With ``require_path``,
-    sessions without a landing path are left out (the snapshot rule).
-    Filters run before the de-duplication shuffle, which is keyed by session_id
-    and therefore free of skew.
+    """One row per counted session: each session_id once, class 'human' or 'bot', usable brand.
+
+    Every session_id is represented by one record (see ``one_record_per_session``)
+    and the rules apply to that record, so a session is counted at most once
+    and the hourly totals always cover the snapshot. Adds the local ``date`` and
+    ``hour`` of ``started_at``, cleans the dimensions and turns the cart flag
+    into a non-NULL boolean ``atc``. With ``require_path``, sessions without a
+    landing path are left out (the snapshot rule).
     """
-    s = sessions.where(F.col("human_or_bot_session").isin(*COUNTED_CLASSES))
+    s = one_record_per_session(sessions)
+    s = s.where(F.col("human_or_bot_session").isin(*COUNTED_CLASSES))
     if require_path:
         s = s.where(F.col("landing_page_path").isNotNull() & (F.col("landing_page_path") != F.lit("")))
     s = keep_brands(s, brands)
-    s = s.select(
-        "session_id",
-        "brand",
-        "started_at",
-        *DIMENSIONS,
-        F.coalesce(F.col("added_to_cart"), F.lit(False)).alias("atc"),
-    ).dropDuplicates(["session_id"])
     return s.select(
         "session_id",
         "brand",
@@ -53,7 +59,7 @@ def counted_sessions(
         local_hour("started_at", tz).alias("hour"),
         "started_at",
         *clean_dimensions(),
-        "atc",
+        F.coalesce(F.col("added_to_cart"), F.lit(False)).alias("atc"),
     )
 
 

@@ -11,10 +11,18 @@ usable AS (
     AND NULLIF(access_token, '') IS NOT NULL AND NULLIF(db_database, '') IS NOT NULL
 ),
 ws AS (
-  SELECT DISTINCT ON (session_id) s.*,
+  SELECT r.*,
          DATE '1970-01-01' + CAST(floor((epoch_us(started_at) + 19800000000) / 86400000000) AS INTEGER) AS date,
          CAST(floor(((epoch_us(started_at) + 19800000000) % 86400000000) / 3600000000) AS INTEGER) AS hour
-  FROM web_sessions s
+  FROM (
+    SELECT * FROM web_sessions
+    QUALIFY row_number() OVER (
+      PARTITION BY session_id
+      ORDER BY received_at NULLS FIRST, brand NULLS FIRST, started_at NULLS FIRST, landing_page_type NULLS FIRST,
+               landing_page_path NULLS FIRST, utm_source NULLS FIRST, utm_medium NULLS FIRST,
+               utm_campaign NULLS FIRST, utm_content NULLS FIRST, utm_term NULLS FIRST,
+               referrer_name NULLS FIRST, human_or_bot_session NULLS FIRST, added_to_cart NULLS FIRST) = 1
+  ) r
   WHERE human_or_bot_session IN ('human', 'bot') AND brand IN (SELECT brand FROM usable)
 ),
 cs AS (

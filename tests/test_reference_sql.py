@@ -10,7 +10,7 @@ from tests.compare import assert_same, duck, duck_rows, spark_rows
 
 
 @pytest.mark.parametrize("name", names())
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_matches_reference_sql(spark, name, scale):
     from tests.conftest import data_dir
 
