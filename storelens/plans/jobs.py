@@ -105,7 +105,10 @@ class StoreJobs:
         return self.stored_mapping()
 
     def chosen_mapping(self) -> DataFrame:
-        return M.choose_per_path_key(self.stored_mapping())
+        """The mapping row per path key, from the stored mapping or, before the first sync,
+        from every landed catalog page applied to the landed mapping."""
+        stored = self.wh.read_version("product_mapping", schemas.PRODUCT_MAPPING)
+        return M.choose_per_path_key(stored if stored is not None else self.model.mapping)
 
     # ---- inputs restricted to a scope ------------------------------------------------------
     def _sessions(self, start: dt.date, end: dt.date, visible=None) -> DataFrame:
