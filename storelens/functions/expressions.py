@@ -101,3 +101,37 @@ def net_amount(price, qty, discount) -> Column:
     p = F.coalesce(_c(price), F.lit(0).cast("decimal(12,2)"))
     d = F.coalesce(_c(discount), F.lit(0).cast("decimal(12,2)"))
     return p * units(qty).cast("decimal(20,0)") - d
+
+
+def format_local(ts, tz: str = DEFAULT_TZ) -> Column:
+    """ISO-8601 local time with the zone offset, e.g. '2026-03-02T10:15:00+05:30'.
+
+    Built from whole-number arithmetic on the local wall time, so the text does
+    not depend on the session time zone; the offset follows daylight saving.
+    """
+    m = local_micros(ts, tz)
+    secs = F.floor(F.pmod(m, F.lit(_MICROS_PER_DAY)) / F.lit(1_000_000)).cast("long")
+    offset_min = ((m - F.unix_micros(_c(ts))) / F.lit(60_000_000)).cast("long")
+    a = F.abs(offset_min)
+
+    def two(c: Column) -> Column:
+        return F.lpad(c.cast("string"), 2, "0")
+
+    return F.concat(
+        local_date(ts, tz).cast("string"), F.lit("T"),
+        two(F.floor(secs / 3600)), F.lit(":"), two(F.floor(F.pmod(secs, F.lit(3600)) / 60)), F.lit(":"),
+        two(F.pmod(secs, F.lit(60))),
+        F.when(offset_min < 0, F.lit("-")).otherwise(F.lit("+")), two(F.floor(a / 60)), F.lit(":"),
+        two(F.pmod(a, F.lit(60))),
+    )
+
+
+def parse_day(col) -> Column:
+    """The text before any 'T' as a date when it is a real 'YYYY-MM-DD' calendar day, else NULL."""
+    head = F.substring_index(_c(col), "T", 1)
+    return F.when(head.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(head, "yyyy-MM-dd"))
+
+
+def audit_stamp(as_of=None) -> Column:
+    """The audit time written into created_at / updated_at / last_synced_at columns."""
+    return F.lit(as_of).cast("timestamp") if as_of is not None else F.current_timestamp()

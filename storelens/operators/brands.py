@@ -103,3 +103,26 @@ def decrypt_tokens(registry: DataFrame, key: Column) -> DataFrame:
         registry.where(plain | ok_cipher)
         .select("brand_index", F.when(plain, tok).otherwise(text).alias("access_token"))
     )
+
+
+def select_brands(brands: DataFrame, tag: str | None = None, index: int | None = None) -> DataFrame:
+    """Usable brands narrowed to a tag and/or registry index; both must match when both are given.
+
+    A filter that matches no usable brand is an error (checked on the small brand table).
+    """
+    out = brands
+    if tag is not None:
+        out = out.where(F.col("brand") == F.lit(tag))
+    if index is not None:
+        out = out.where(F.col("brand_index") == F.lit(int(index)))
+    if (tag is not None or index is not None) and out.limit(1).count() == 0:
+        raise ValueError(f"no usable brand matches tag={tag!r} index={index!r}")
+    return out
+
+
+def union_brands(frames_by_brand: dict) -> DataFrame:
+    """Tag each brand's separate DataFrame with its brand and append them into one."""
+    from functools import reduce
+
+    tagged = [df.withColumn("brand", F.lit(b)) for b, df in frames_by_brand.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)

@@ -221,3 +221,14 @@ def product_types(mapping: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("last_synced_at", "landing_page_path", "product_type")).alias("_r"))
         .select("brand", "product_id", F.coalesce(F.col("_r.product_type"), F.lit("Unknown")).alias("product_type"))
     )
+
+
+def read_job_state(state: DataFrame, key_name: str) -> DataFrame:
+    """(brand, key_value) of one state key; a brand without the key has no row (reads as NULL)."""
+    return state.where(F.col("key_name") == F.lit(key_name)).select("brand", "key_value")
+
+
+def upsert_job_state(state: DataFrame, updates: DataFrame) -> DataFrame:
+    """Set state keys: an update replaces the stored value of its (brand, key_name)."""
+    kept = state.join(updates.select("brand", "key_name"), ["brand", "key_name"], "left_anti")
+    return kept.unionByName(updates.select("brand", "key_name", "key_value"))

@@ -188,3 +188,55 @@ def report_summary(rows: DataFrame) -> DataFrame:
         F.coalesce("sessions_with_cart_additions", F.lit(0)).cast("long").alias("number_of_atc_sessions"),
         F.lit(None).cast("long").alias("adjusted_number_of_sessions"),
     )
+
+
+def filter_local_days(sessions: DataFrame, start, end, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Sessions that started on local days ``start``..``end``, as a half-open range on the raw
+    timestamp (bounds converted to UTC), so the filter reaches the Parquet scan."""
+    import datetime as dt
+    from zoneinfo import ZoneInfo
+
+    z = ZoneInfo(tz)
+    lo = dt.datetime.combine(start, dt.time()).replace(tzinfo=z).astimezone(dt.timezone.utc)
+    hi = dt.datetime.combine(end + dt.timedelta(days=1), dt.time()).replace(tzinfo=z).astimezone(dt.timezone.utc)
+    return sessions.where((F.col("started_at") >= F.lit(lo)) & (F.col("started_at") < F.lit(hi)))
+
+
+def enrich_products(facts: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Fill product id and title of stored facts from the chosen mapping row of their path key.
+
+    Where the fact's id or title is NULL and the match has either, both are
+    taken from the match; other rows are unchanged and the row count never changes.
+    """
+    right = chosen.select("brand", F.col("path_key").alias("_pk"), F.col("product_id").alias("_mid"),
+                          F.col("title").alias("_mtitle"))
+    j = facts.withColumn("_pk", path_key("landing_page_path")).join(right, ["brand", "_pk"], "left")
+    take = (F.col("product_id").isNull() | F.col("product_title").isNull()) & (
+        F.col("_mid").isNotNull() | F.col("_mtitle").isNotNull())
+    return j.withColumn("product_id", F.when(take, F.col("_mid")).otherwise(F.col("product_id"))).withColumn(
+        "product_title", F.when(take, F.col("_mtitle")).otherwise(F.col("product_title"))
+    ).drop("_pk", "_mid", "_mtitle")
+
+
+def latest_by_key(df: DataFrame, keys: list, order: list) -> DataFrame:
+    """The last row per key by ``order`` (a later row replaces, it is not summed).
+
+    One aggregation taking the greatest (order..., row) struct per key, which
+    partially aggregates before the shuffle instead of sorting whole groups.
+    """
+    rest = [c for c in df.columns if c not in keys]
+    ordering = [F.col(o).alias(f"_o{i}") for i, o in enumerate(order)]
+    best = df.groupBy(*keys).agg(F.max(F.struct(*ordering, *rest)).alias("_w"))
+    return best.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in rest])
+
+
+def hours_ascending(summary: DataFrame) -> DataFrame:
+    """Hourly totals in hour order within each brand and day."""
+    return summary.orderBy("brand", "date", "hour")
+
+
+def concat_pages(*frames: DataFrame) -> DataFrame:
+    """Append pages, keeping duplicates."""
+    from functools import reduce
+
+    return reduce(lambda a, b: a.unionByName(b), frames)

@@ -47,16 +47,6 @@ LINE_REJECTS = schemas._s(
 RESULT_COLUMNS = ["brand", "date", "output", "rows_written"]
 
 
-def _local_bounds(start: dt.date, end: dt.date, tz: str) -> tuple[dt.datetime, dt.datetime]:
-    """UTC instants of local midnight at ``start`` and after ``end``: a half-open range on raw timestamps."""
-    from zoneinfo import ZoneInfo
-
-    z = ZoneInfo(tz)
-    lo = dt.datetime.combine(start, dt.time()).replace(tzinfo=z).astimezone(dt.timezone.utc)
-    hi = dt.datetime.combine(end + dt.timedelta(days=1), dt.time()).replace(tzinfo=z).astimezone(dt.timezone.utc)
-    return lo, hi
-
-
 class StoreJobs:
     """Jobs over one folder of input tables, storing into one warehouse root."""
 
@@ -96,10 +86,7 @@ class StoreJobs:
         updated = M.upsert_mapping(current, m.catalog_products)
         self.wh.write_version(updated, "product_mapping")
         synced = M.catalog_sync_state(m.catalog_audit, m.usable_brands)
-        state = (
-            self.job_state().join(synced.select("brand", "key_name"), ["brand", "key_name"], "left_anti")
-            .unionByName(synced)
-        )
+        state = M.upsert_job_state(self.job_state(), synced)
         self.wh.write_version(state.checkpoint(), "job_state")
         self.last_stale = stale
         return self.stored_mapping()
@@ -112,8 +99,7 @@ class StoreJobs:
 
     # ---- inputs restricted to a scope ------------------------------------------------------
     def _sessions(self, start: dt.date, end: dt.date, visible=None) -> DataFrame:
-        lo, hi = _local_bounds(start, end, self.tz)
-        s = self.model.inputs.web_sessions.where((F.col("started_at") >= F.lit(lo)) & (F.col("started_at") < F.lit(hi)))
+        s = S.filter_local_days(self.model.inputs.web_sessions, start, end, self.tz)
         if visible is not None:
             s = s.where(visible)
         return s

@@ -94,3 +94,30 @@ def test_decrypt_tokens(spark):
     ).withColumn("k", F.lit("fixture-key"))
     got = {r[0]: r[1] for r in B.decrypt_tokens(reg, F.col("k")).collect()}
     assert got == {1: "hello", 2: "plain", 3: None}
+
+
+def test_format_local_and_parse_day(spark):
+    df = spark.createDataFrame([(dt.datetime(2024, 1, 1, 18, 30, 5, tzinfo=dt.timezone.utc),)], "ts timestamp")
+    assert df.select(X.format_local("ts")).first()[0] == "2024-01-02T00:00:05+05:30"
+    got = _one(spark, X.parse_day("c"), [("2026-03-02T10:00",), ("2026-02-31",), ("x",), (None,)], "c string")
+    assert got == [dt.date(2026, 3, 2), None, None, None]
+
+
+def test_small_operators(spark):
+    from storelens.operators import sessions as S
+    from storelens.operators.mapping import choose_per_path_key
+
+    facts = spark.createDataFrame([("b", "/products/mug/", "9", None), ("b", "/x", None, None)],
+                                  "brand string, landing_page_path string, product_id string, product_title string")
+    mapping = spark.createDataFrame([("b", "/products/mug", "1", None, "Mug", None, None)],
+                                    "brand string, landing_page_path string, product_id string, status string, "
+                                    "title string, product_type string, last_synced_at timestamp")
+    got = sorted(tuple(r) for r in S.enrich_products(facts, choose_per_path_key(mapping)).collect())
+    assert got == [("b", "/products/mug/", "1", "Mug"), ("b", "/x", None, None)]
+    rows = spark.createDataFrame([(3, 5, 0), (3, 7, 1), (4, 1, 0)], "hour int, sessions int, pos int")
+    last = sorted(tuple(r) for r in S.latest_by_key(rows, ["hour"], ["pos"]).collect())
+    assert last == [(3, 7, 1), (4, 1, 0)]
+    brands = spark.createDataFrame([(0, "a"), (1, "b")], "brand_index int, brand string")
+    assert B.select_brands(brands, tag="b", index=1).count() == 1
+    with pytest.raises(ValueError):
+        B.select_brands(brands, tag="b", index=0)
