@@ -49,7 +49,7 @@ def is_plain_count(col) -> Column:
 def count_from_text(col) -> Column:
     """A well-formed count text as a long; blank is 0."""
     c = _c(col)
-    return F.coalesce(F.nullif(c, F.lit("")).try_cast("decimal(38,0)").cast("long"), F.lit(0).cast("long"))
+    return F.coalesce(F.nullif(c, F.lit("")).try_cast("long"), F.lit(0).cast("long"))
 
 
 def is_plain_hour(col) -> Column:

@@ -97,7 +97,7 @@ def decrypt_tokens(registry: DataFrame, key: Column) -> DataFrame:
     kb = F.encode(key, "UTF-8")
     key32 = F.substring(F.concat(kb, F.unhex(F.lit("00" * 32))), 1, 32)
     decrypted = F.try_aes_decrypt(F.concat(iv, data), key32, F.lit("CBC"), F.lit("PKCS"))
-    text = F.decode(decrypted, "UTF-8")
+    text = F.make_valid_utf8(decrypted.cast("string"))
     ok_cipher = iv.isNotNull() & data.isNotNull() & (F.length(iv) == 16) & decrypted.isNotNull()
     return (
         registry.where(plain | ok_cipher)

@@ -169,8 +169,12 @@ def report_facts(rows: DataFrame, chosen: DataFrame, with_hour: bool) -> DataFra
     )
 
 
-def report_summary(rows: DataFrame) -> DataFrame:
-    """Dense 24-hour summary of the chosen hourly-total runs; a repeated hour keeps its last row."""
+def report_summary(rows: DataFrame, days: DataFrame) -> DataFrame:
+    """Dense 24-hour summary of the chosen hourly-total runs; a repeated hour keeps its last row.
+
+    ``days`` holds the (brand, date) of every chosen run, so a complete run
+    without rows still gives 24 zero rows.
+    """
     from storelens.functions.expressions import count_from_text
     from storelens.sources.report_pages import last_row_per_hour
 
@@ -180,7 +184,6 @@ def report_summary(rows: DataFrame) -> DataFrame:
         count_from_text("sessions_with_cart_additions").alias("sessions_with_cart_additions"),
     )
     last = last_row_per_hour(kept)
-    days = rows.select("brand", "date").distinct()
     grid = days.select("brand", "date", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
     return grid.join(last, ["brand", "date", "hour"], "left").select(
         "brand", "date", "hour",

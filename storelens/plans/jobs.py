@@ -261,19 +261,20 @@ class StoreJobs:
         orders = O.daily_product_orders(self._lines(s, e))
         lines = self._lines(s, e).where(O.placeable())
         rollup = P.product_hourly(P.hourly_product_traffic(detail), O.hourly_product_sales(lines))
-        summary = S.report_summary(total_rows)
+        runs = {r: m.report_runs(r).where(in_range).select("brand", "date").checkpoint()
+                for r in ("daily", "hourly_detail", "hourly_total")}
+        summary = S.report_summary(total_rows, runs["hourly_total"])
         plan = [
-            ("sessions_daily", snapshot, daily_rows),
-            ("type_daily", marts.type_daily(snapshot, chosen), daily_rows),
-            ("path_daily", marts.path_daily(snapshot, chosen, orders), daily_rows),
-            ("campaign_daily", marts.campaign_daily(snapshot, chosen, orders), daily_rows),
-            ("sessions_hourly", detail, detail_rows),
-            ("product_hourly", rollup, detail_rows),
-            ("hourly_summary", summary, total_rows),
+            ("sessions_daily", snapshot, runs["daily"]),
+            ("type_daily", marts.type_daily(snapshot, chosen), runs["daily"]),
+            ("path_daily", marts.path_daily(snapshot, chosen, orders), runs["daily"]),
+            ("campaign_daily", marts.campaign_daily(snapshot, chosen, orders), runs["daily"]),
+            ("sessions_hourly", detail, runs["hourly_detail"]),
+            ("product_hourly", rollup, runs["hourly_detail"]),
+            ("hourly_summary", summary, runs["hourly_total"]),
         ]
         results = []
-        for name, df, rows in plan:
-            scope = rows.select("brand", "date").distinct().checkpoint()
+        for name, df, scope in plan:
             self.wh.replace_days(df, name, scope)
             held = self.wh.counts(name, scope).withColumn("replaced", F.lit(True))
             results.append(

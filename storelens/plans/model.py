@@ -121,11 +121,17 @@ class StoreModel:
 
         return RP.audit_report_pages(self.classified_reports)
 
+    def report_runs(self, report: str) -> DataFrame:
+        """(brand, date, run_id) of the chosen complete run per usable brand-day."""
+        from storelens.sources import report_pages as RP
+
+        return RP.chosen_runs(self.report_audit, self.usable_brands, report)
+
     def report_rows(self, report: str) -> DataFrame:
         """Decoded rows of the chosen complete run per usable brand-day, each with a reject ``reason``."""
         from storelens.sources import report_pages as RP
 
-        runs = RP.chosen_runs(self.report_audit, self.usable_brands, report)
+        runs = self.report_runs(report)
         if report == "hourly_total":
             return RP.summary_rows(self.decoded_reports, runs)
         return RP.report_rows(self.decoded_reports, runs, with_hour=(report == "hourly_detail"))

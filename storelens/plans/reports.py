@@ -280,7 +280,8 @@ def report_hourly_detail(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def report_hourly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.report_summary(StoreModel(spark, tables_dir).report_rows("hourly_total"))
+    m = StoreModel(spark, tables_dir)
+    return S.report_summary(m.report_rows("hourly_total"), m.report_runs("hourly_total"))
 
 
 def report_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:

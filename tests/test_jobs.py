@@ -124,3 +124,55 @@ def test_refresh_today_sees_only_visible_records(spark, d):
     got = spark_rows(_table(jobs, "sessions_daily"))
     want = spark_rows(R.snapshot_as_of(spark, d).select(*schemas.SESSIONS_DAILY.fieldNames()))
     assert got == want
+
+
+def test_ingest_is_idempotent_and_quarantines(spark, d):
+    from storelens.plans.ingest import LANDED_SESSIONS, Landing
+
+    landing = Landing(spark, tempfile.mkdtemp(prefix="land-"))
+    first = spark_rows(landing.ingest_sessions(d).select(*LANDED_SESSIONS.fieldNames()))
+    again = spark_rows(landing.ingest_sessions(d).select(*LANDED_SESSIONS.fieldNames()))
+    assert first == again
+    ids = [r[0] for r in first]
+    assert len(ids) == len(set(ids))
+    rejected = {r.session_id for r in R.session_rejects(spark, d).collect()}
+    assert not rejected & set(ids)
+    lines = spark_rows(landing.ingest_order_lines(d).select(*schemas.ORDER_LINES.fieldNames()))
+    assert spark_rows(landing.ingest_order_lines(d).select(*schemas.ORDER_LINES.fieldNames())) == lines
+    bad = {r.line_id for r in R.order_line_rejects(spark, d).collect()}
+    assert not bad & {r[0] for r in lines}
+
+
+def test_ingest_rejects_files_of_another_shape(spark):
+    from storelens.plans.ingest import Landing
+
+    folder = tempfile.mkdtemp(prefix="bad-")
+    # Made-up table with the wrong column types, to check the schema guard.
+    spark.createDataFrame([("x", 1)], "session_id string, brand int").write.parquet(f"{folder}/web_sessions.parquet")
+    spark.createDataFrame([], schemas.BRAND_REGISTRY).write.parquet(f"{folder}/brand_registry.parquet")
+    with pytest.raises(ValueError):
+        Landing(spark, tempfile.mkdtemp(prefix="land-")).ingest_sessions(folder)
+
+
+def test_export_twice_leaves_no_copies(spark, d):
+    import uuid
+
+    from storelens.plans.model import StoreModel
+    from storelens.sources.jdbc import JdbcTarget
+
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    target = JdbcTarget(spark, url, "product_hourly", schemas.PRODUCT_HOURLY, driver="org.apache.derby.jdbc.EmbeddedDriver")
+    rollup = StoreModel(spark, d).product_hourly
+    target.replace_days(rollup)
+    target.replace_days(rollup)
+    assert spark_rows(target.read()) == spark_rows(rollup)
+
+
+def test_report_summary_gives_24_rows_per_chosen_run(spark, d):
+    summary = R.report_hourly_summary(spark, d)
+    audit = R.audit_report_pages(spark, d)
+    usable = {r.brand for r in R.usable_brands(spark, d).collect()}
+    runs = {(r.brand, r.report_date) for r in audit.where("complete AND report = 'hourly_total'").collect()
+            if r.brand in usable}
+    per_day = {(r.brand, r.date): r["count"] for r in summary.groupBy("brand", "date").count().collect()}
+    assert set(per_day) == runs and set(per_day.values()) <= {24}
