@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) that states what several reports return.
+"""SQL (DuckDB dialect) that states, independently of the Spark plans, what several reports return.
 
 Each ``sql/<name>.sql`` holds the final part of one statement; the shared
 definitions in ``sql/_common.sql`` are prepended as a WITH clause. The input
@@ -14,11 +14,11 @@ _DIR = Path(__file__).with_name("sql")
 
 
 def names() -> list[str]:
-    """Reports that have reference SQL."""
+    """Reports that have an SQL statement."""
     return sorted(p.stem for p in _DIR.glob("*.sql") if not p.stem.startswith("_"))
 
 
-def reference_sql(name: str) -> str:
+def report_sql(name: str) -> str:
     """The complete DuckDB statement for report ``name``."""
     common = (_DIR / "_common.sql").read_text()
     tail = (_DIR / f"{name}.sql").read_text()
