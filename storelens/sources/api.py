@@ -201,17 +201,26 @@ class ReplayTransport:
 
     def __init__(self, options: dict):
         self.options = options
+        self._recorded = {}
 
     def sleep(self, seconds: float) -> None:
         return None
 
+    def _responses(self, key, path, flt):
+        if key not in self._recorded:
+            import pyarrow.dataset as ds
+
+            self._recorded[key] = ds.dataset(path).to_table(filter=flt).to_pandas()
+        return self._recorded[key]
+
     def report(self, brand, date, report, offset, attempt):
         import pyarrow.dataset as ds
 
-        t = ds.dataset(self.options["report_pages"]).to_table(
-            filter=(ds.field("brand") == brand) & (ds.field("report") == report)
-            & (ds.field("report_date") == dt.date.fromisoformat(date))
-        ).to_pandas()
+        t = self._responses(
+            ("report", brand, date, report), self.options["report_pages"],
+            (ds.field("brand") == brand) & (ds.field("report") == report)
+            & (ds.field("report_date") == dt.date.fromisoformat(date)),
+        )
         if t.empty:
             return 404, None, {}
         run = t.sort_values(["fetched_at", "run_id"]).iloc[-1]["run_id"]
@@ -224,7 +233,7 @@ class ReplayTransport:
     def catalog(self, brand, page, url, attempt):
         import pyarrow.dataset as ds
 
-        t = ds.dataset(self.options["catalog_pages"]).to_table(filter=ds.field("brand") == brand).to_pandas()
+        t = self._responses(("catalog", brand), self.options["catalog_pages"], ds.field("brand") == brand)
         if t.empty:
             return 404, None, {}
         sync = t.sort_values(["fetched_at", "sync_id"]).iloc[-1]["sync_id"]
