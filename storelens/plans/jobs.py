@@ -215,7 +215,31 @@ class StoreJobs:
         return self.wh.read("hourly_summary").join(scope, ["brand", "date"], "left_semi").select(
             *schemas.HOURLY_SUMMARY.fieldNames())
 
-    def refresh_today(self, as_of: str) -> DataFrame | None:
+    def _take_lock(self, name: str, max_minutes: int):
+        """Create this run's lock file unless another run's lock is younger than ``max_minutes``.
+
+        Returns the lock path, or None when another run holds the lock. Locks of
+        runs that died are never removed here; they simply expire.
+        """
+        import time
+        import uuid
+
+        folder, fs = self.wh._fs(self.wh.path(f"_locks/{name}"))
+        now_ms = int(time.time() * 1000)
+        if fs.exists(folder):
+            for st in fs.listStatus(folder):
+                if now_ms - st.getModificationTime() < max_minutes * 60_000:
+                    return None
+        mine, _ = self.wh._fs(self.wh.path(f"_locks/{name}/{uuid.uuid4().hex}"))
+        fs.createNewFile(mine)
+        for st in fs.listStatus(folder):
+            other = st.getPath()
+            if other.getName() != mine.getName() and now_ms - st.getModificationTime() < max_minutes * 60_000:
+                fs.delete(mine, False)
+                return None
+        return mine
+
+    def refresh_today(self, as_of: str, max_run_minutes: int = 120) -> DataFrame | None:
         """Rebuild today's five daily tables from the records visible at ``as_of`` (local time).
 
         Returns None, doing nothing, while another run of this job holds the lock.
@@ -224,9 +248,10 @@ class StoreJobs:
 
         at = local_instant(as_of, self.tz)
         today = dt.datetime.fromisoformat(as_of).date()
-        lock, fs = self.wh._fs(self.wh.path("_locks/refresh_today"))
-        if not fs.createNewFile(lock):
+        lock = self._take_lock("refresh_today", max_run_minutes)
+        if lock is None:
             return None
+        fs = self.wh._fs(lock.toString())[1]
         try:
             self.refresh_mapping(today.isoformat())
             chosen = self.chosen_mapping().checkpoint()

@@ -176,3 +176,12 @@ def test_report_summary_gives_24_rows_per_chosen_run(spark, d):
             if r.brand in usable}
     per_day = {(r.brand, r.date): r["count"] for r in summary.groupBy("brand", "date").count().collect()}
     assert set(per_day) == runs and set(per_day.values()) <= {24}
+
+
+def test_refresh_today_skips_while_another_run_holds_the_lock(spark, d):
+    jobs = StoreJobs(spark, d, tempfile.mkdtemp(prefix="wh-"))
+    held = jobs._take_lock("refresh_today", 120)
+    assert held is not None
+    assert jobs.refresh_today("2026-04-10 14:00:00") is None
+    jobs.wh._fs(held.toString())[1].delete(held, False)
+    assert jobs.refresh_today("2026-04-10 14:00:00") is not None
