@@ -37,6 +37,7 @@ def counted_sessions(
     brands: DataFrame,
     tz: str = DEFAULT_TZ,
     require_path: bool = False,
+    one_per_session: bool = False,
 ) -> DataFrame:
     """One row per counted session: each session_id once, class 'human' or 'bot', usable brand.
 
@@ -45,9 +46,10 @@ def counted_sessions(
     and the hourly totals always cover the snapshot. Adds the local ``date`` and
     ``hour`` of ``started_at``, cleans the dimensions and turns the cart flag
     into a non-NULL boolean ``atc``. With ``require_path``, sessions without a
-    landing path are left out (the snapshot rule).
+    landing path are left out (the snapshot rule). Pass ``one_per_session`` when
+    ``sessions`` already went through ``one_record_per_session``.
     """
-    s = one_record_per_session(sessions)
+    s = sessions if one_per_session else one_record_per_session(sessions)
     s = s.where(F.col("human_or_bot_session").isin(*COUNTED_CLASSES))
     if require_path:
         s = s.where(F.col("landing_page_path").isNotNull() & (F.col("landing_page_path") != F.lit("")))

@@ -158,13 +158,14 @@ class StoreJobs:
     def daily_outputs(self, start: dt.date, end: dt.date, chosen: DataFrame, visible_sessions=None,
                       visible_lines=None):
         """The five daily tables for a date range, as (name, DataFrame) pairs."""
-        sessions = self._sessions(start, end, visible_sessions)
+        # One de-duplication of the scoped records, shared by the snapshot and the hourly totals.
+        sessions = S.one_record_per_session(self._sessions(start, end, visible_sessions)).checkpoint()
         brands = self.model.usable_brands
-        landed = S.counted_sessions(sessions, brands, self.tz, require_path=True).where(
+        landed = S.counted_sessions(sessions, brands, self.tz, require_path=True, one_per_session=True).where(
             F.col("date").between(F.lit(start), F.lit(end)))
         snapshot = S.sessions_daily(landed, chosen).checkpoint()
         orders = O.daily_product_orders(self._lines(start, end, visible_lines))
-        counted = S.counted_sessions(sessions, brands, self.tz)
+        counted = S.counted_sessions(sessions, brands, self.tz, one_per_session=True)
         summary = S.densify_hours(S.sessions_by_hour(counted), brands, start.isoformat(), end.isoformat())
         return [
             ("sessions_daily", snapshot),
