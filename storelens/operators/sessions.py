@@ -24,11 +24,12 @@ def clean_dimensions() -> list:
 def one_record_per_session(sessions: DataFrame) -> DataFrame:
     """The record that stands for each session_id: earliest received, ties broken on the other columns.
 
-    One hash aggregation keyed by session_id (no skew: ids are near unique);
-    partial aggregation folds re-deliveries before the shuffle.
+    Records are shuffled once by session_id (no skew: ids are near unique) and
+    reduced there. Re-deliveries are rare, so a map-side partial aggregation
+    would sort every record for almost no reduction; repartitioning first skips it.
     """
     cols = ["received_at", "brand", "started_at", *DIMENSIONS, "human_or_bot_session", "added_to_cart"]
-    first = sessions.groupBy("session_id").agg(F.min(F.struct(*cols)).alias("_r"))
+    first = sessions.repartition("session_id").groupBy("session_id").agg(F.min(F.struct(*cols)).alias("_r"))
     return first.select("session_id", *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 

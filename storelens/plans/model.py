@@ -107,7 +107,9 @@ class StoreModel:
     def classified_reports(self) -> DataFrame:
         from storelens.sources import report_pages as RP
 
-        return RP.classify_responses(self.inputs.report_pages)
+        # Partitioned by run: the run audit needs no further shuffle, and the
+        # decoder and the audit share this one exchange, so bodies are parsed once.
+        return RP.classify_responses(self.inputs.report_pages).repartition("run_id")
 
     @cached_property
     def decoded_reports(self) -> DataFrame:
