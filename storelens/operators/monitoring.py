@@ -143,3 +143,58 @@ def brand_daily_kpis(summary: DataFrame, sales: DataFrame) -> DataFrame:
         rate("cart_sessions", "sessions", 100).alias("add_to_cart_pct"),
         rate(orders, "sessions", 100).alias("conversion_pct"),
     )
+
+
+def order_arrival_lag_profile(lines: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
+    """Share of order lines per brand by how late they were exported after their local order hour began.
+
+    The order hour is a local (day, hour); its start is turned into an instant
+    with the report zone, so the lag is exported_at minus that instant. Lines
+    without a day or a valid hour are left out (they are quarantined elsewhere).
+    """
+    placed = lines.where(F.col("created_dt").isNotNull() & F.col("created_hr").between(0, 23))
+    local_start = F.make_timestamp_ntz(
+        F.year("created_dt"), F.month("created_dt"), F.dayofmonth("created_dt"), F.col("created_hr"),
+        F.lit(0), F.lit(0),
+    )
+    # Wall time in the report zone -> wall time in UTC; for a zone-less timestamp,
+    # unix_timestamp reads that wall time as UTC, which is the instant itself.
+    start_utc = F.convert_timezone(F.lit(tz), F.lit("UTC"), local_start)
+    lag = (F.unix_timestamp("exported_at") - F.unix_timestamp(start_utc)).cast("double")
+    bucket = F.lit(LAG_BUCKETS[0][0])
+    for name, lower in LAG_BUCKETS[1:]:
+        bucket = F.when(lag >= lower, F.lit(name)).otherwise(bucket)
+    counts = placed.groupBy("brand", bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("lines"))
+    totals = counts.groupBy("brand").agg(F.sum("lines").alias("_total"))
+    return counts.join(totals, "brand").select(
+        "brand", "bucket", "lines", (F.col("lines") / F.col("_total")).cast("double").alias("share")
+    )
+
+
+def brand_hourly_kpis(summary: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per brand, local day and hour (24 dense rows): sessions, cart sessions, orders, units, net sales, rates.
+
+    Orders are the distinct order ids of lines placed in that local hour, whatever the product.
+    """
+    from storelens.functions.expressions import net_amount, units
+
+    placed = lines.where(F.col("order_id").isNotNull() & F.col("created_dt").isNotNull()
+                         & F.col("created_hr").between(0, 23))
+    sales = placed.groupBy("brand", F.col("created_dt").alias("date"), F.col("created_hr").alias("hour")).agg(
+        F.count_distinct("order_id").alias("orders"),
+        F.sum(units("line_item_quantity")).cast("long").alias("units_sold"),
+        F.round(F.sum(net_amount("line_item_price", "line_item_quantity", "line_item_total_discount")), 2)
+        .cast("decimal(18,2)").alias("net_sales"),
+    )
+    j = summary.join(sales, ["brand", "date", "hour"], "left")
+    orders = F.coalesce("orders", F.lit(0)).cast("long")
+    return j.select(
+        "brand", "date", "hour",
+        F.col("number_of_sessions").alias("sessions"),
+        F.col("number_of_atc_sessions").alias("cart_sessions"),
+        orders.alias("orders"),
+        F.coalesce("units_sold", F.lit(0)).cast("long").alias("units_sold"),
+        F.coalesce("net_sales", F.lit(0)).cast("decimal(18,2)").alias("net_sales"),
+        rate("number_of_atc_sessions", "number_of_sessions", 100).alias("add_to_cart_pct"),
+        rate(orders, "number_of_sessions", 100).alias("conversion_pct"),
+    )

@@ -334,3 +334,17 @@ def fetch_catalog_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         .option("catalog_pages", f"{tables_dir}/catalog_pages.parquet")
         .load()
     )
+
+
+# --- added monitors ---------------------------------------------------------------------
+
+def order_arrival_lag_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late order lines of usable brands arrive after their local order hour, per brand."""
+    m = StoreModel(spark, tables_dir)
+    return Q.order_arrival_lag_profile(m.usable_lines, m.tz)
+
+
+def brand_hourly_kpis(spark: SparkSession, tables_dir: str, start: str = SPAN_START, end: str = SPAN_END) -> DataFrame:
+    """Hourly brand KPIs over the dense hourly summary and the order lines of each local hour."""
+    m = StoreModel(spark, tables_dir)
+    return Q.brand_hourly_kpis(m.hourly_summary(start, end), m.usable_lines)

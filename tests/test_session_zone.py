@@ -10,7 +10,8 @@ from tests.conftest import data_dir
 
 
 @pytest.mark.parametrize("name", ["product_hourly", "sessions_daily", "hourly_summary", "audit_catalog_syncs",
-                                  "catalog_sync_state", "weekly_product_performance", "snapshot_as_of"])
+                                  "catalog_sync_state", "weekly_product_performance", "snapshot_as_of",
+                                  "order_arrival_lag_profile", "arrival_lag_profile", "days_to_recompute"])
 def test_same_rows_in_another_session_zone(spark, name):
     d = data_dir("sf0.001")
     base = spark_rows(getattr(R, name)(spark, d))
