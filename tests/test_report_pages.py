@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from storelens.plans import reports
+from storelens.plans import reports as R
 from storelens.sources.report_pages import REPORT_FIELDS
 from tests.compare import assert_same, rows, spark_rows
 from tests.conftest import data_dir
@@ -115,3 +116,89 @@ def test_small_cases(spark):
     assert kinds == {1: "ok", 2: "throttled", 3: "throttled"}
     aud = {r.run_id: r.complete for r in RP.audit_report_pages(c).collect()}
     assert aud == {10: True, 11: False, 12: False}
+
+
+def _python_chosen_rows(d, report):
+    """Decoded rows of the chosen complete run per usable brand-day, in plain Python."""
+    import datetime as dt
+
+    pages = pd.read_parquet(f"{d}/report_pages.parquet").sort_values("fetch_id")
+    decoded, _ = python_decode(pages)
+    runs = {}
+    for r in pages.itertuples(index=False):
+        a = runs.setdefault(r.run_id, dict(brand=r.brand, date=r.report_date, report=r.report, last=r.fetched_at))
+        a["last"] = max(a["last"], r.fetched_at)
+    _, audit = python_decode(pages)
+    complete = {a[0] for a in audit if a[6]}
+    reg = pd.read_parquet(f"{d}/brand_registry.parquet")
+    usable = set()
+    for r in reg.itertuples(index=False):
+        if all(v is not None and v == v and v != "" for v in (r.shop_name, r.api_version, r.access_token,
+                                                               r.db_database)):
+            usable.add(r.brand_tag if r.brand_tag not in (None, "") and r.brand_tag == r.brand_tag
+                       else f"brand_{r.brand_index}")
+    best = {}
+    for run, a in runs.items():
+        if run in complete and a["report"] == report and a["brand"] in usable:
+            k = (a["brand"], a["date"])
+            if k not in best or (a["last"], run) > best[k]:
+                best[k] = (a["last"], run)
+    chosen = {v[1]: k for k, v in best.items()}
+    rows_ = [r for r in decoded if r[2] in chosen]
+    return rows_, chosen
+
+
+def _plain_count(v):
+    return v is None or v == "" or (v.isdigit() and v.isascii())
+
+
+def _plain_hour(v):
+    return v is not None and v.isdigit() and v.isascii() and 0 <= int(v) <= 23
+
+
+def test_report_rows_follow_the_rules(spark):
+    d = data_dir("sf0.01")
+    for report, with_hour in (("daily", False), ("hourly_detail", True)):
+        rows_, chosen = _python_chosen_rows(d, report)
+        kept = []
+        for r in rows_:
+            vals = dict(zip(REPORT_FIELDS, r[7:]))
+            if vals["landing_page_path"] in (None, ""):
+                continue
+            if not (_plain_count(vals["sessions"]) and _plain_count(vals["sessions_with_cart_additions"])):
+                continue
+            if with_hour and not _plain_hour(vals["hour_of_day"]):
+                continue
+            dims = [vals["landing_page_type"] or "Unknown"] + [vals[f] or None for f in REPORT_FIELDS[2:9]]
+            kept.append((r[0], r[1], r[3], r[4], *([int(vals["hour_of_day"])] if with_hour else []), *dims,
+                         int(vals["sessions"] or 0), int(vals["sessions_with_cart_additions"] or 0)))
+        fn = R.report_hourly_detail if with_hour else R.report_snapshot
+        cols = ["fetch_id", "row_index", "brand", "date", *(["hour"] if with_hour else []),
+                *schemas_dims(), "sessions", "sessions_with_cart_additions"]
+        assert_same(spark_rows(fn(spark, d).select(*cols)), rows(kept), report)
+
+
+def schemas_dims():
+    from storelens.schemas import DIMENSIONS
+
+    return DIMENSIONS
+
+
+def test_report_summary_follows_the_rules(spark):
+    d = data_dir("sf0.01")
+    rows_, chosen = _python_chosen_rows(d, "hourly_total")
+    last = {}
+    for r in sorted(rows_, key=lambda x: (x[6], x[1])):
+        vals = dict(zip(REPORT_FIELDS, r[7:]))
+        if not _plain_hour(vals["hour_of_day"]):
+            continue
+        if not (_plain_count(vals["sessions"]) and _plain_count(vals["sessions_with_cart_additions"])):
+            continue
+        last[(r[3], r[4], int(vals["hour_of_day"]))] = (int(vals["sessions"] or 0),
+                                                      int(vals["sessions_with_cart_additions"] or 0))
+    expected = []
+    for brand, day in chosen.values():
+        for h in range(24):
+            s, a = last.get((brand, day, h), (0, 0))
+            expected.append((brand, day, h, s, a, None))
+    assert_same(spark_rows(R.report_hourly_summary(spark, d)), rows(expected), "hourly_total")
