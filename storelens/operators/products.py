@@ -104,3 +104,29 @@ def product_type_sales_daily(daily: DataFrame, types: DataFrame) -> DataFrame:
         F.sum("units_sold").cast("long").alias("units_sold"),
         F.sum("total_sales").cast("decimal(18,2)").alias("total_sales"),
     )
+
+
+def hourly_product_traffic_from_sessions(counted: DataFrame, chosen: DataFrame) -> DataFrame:
+    """As ``hourly_product_traffic`` over the hourly detail, computed straight from counted sessions.
+
+    The product and its title depend only on the path key, so sessions are first
+    reduced to (brand, date, hour, path key), far fewer groups than the eight
+    dimensions, then attributed and rolled up per product.
+    """
+    from storelens.functions.expressions import path_key
+
+    by_key = counted.groupBy("brand", "date", "hour", path_key("landing_page_path").alias("path_key")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if(F.col("atc")).alias("sessions_with_cart_additions"),
+    )
+    products = chosen.where(F.col("product_id").isNotNull() & (F.col("product_id") != F.lit(""))).select(
+        "brand", "path_key", "product_id", F.col("title").alias("product_title"))
+    return (
+        by_key.join(products, ["brand", "path_key"])
+        .groupBy(*KEYS)
+        .agg(
+            F.max("product_title").alias("product_title"),
+            F.sum("sessions").cast("long").alias("sessions"),
+            F.sum("sessions_with_cart_additions").cast("long").alias("sessions_with_cart_additions"),
+        )
+    )

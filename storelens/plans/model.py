@@ -92,7 +92,7 @@ class StoreModel:
     # products ---------------------------------------------------------------
     @cached_property
     def hourly_product_traffic(self) -> DataFrame:
-        return P.hourly_product_traffic(self.sessions_hourly)
+        return P.hourly_product_traffic_from_sessions(self.landed_sessions, self.chosen_mapping)
 
     @cached_property
     def product_hourly(self) -> DataFrame:
