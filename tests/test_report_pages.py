@@ -120,8 +120,6 @@ def test_small_cases(spark):
 
 def _python_chosen_rows(d, report):
     """Decoded rows of the chosen complete run per usable brand-day, in plain Python."""
-    import datetime as dt
-
     pages = pd.read_parquet(f"{d}/report_pages.parquet").sort_values("fetch_id")
     decoded, _ = python_decode(pages)
     runs = {}
