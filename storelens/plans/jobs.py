@@ -44,6 +44,11 @@ LINE_REJECTS = schemas._s(
     ("brand", schemas.T.StringType(), False),
     ("reason", schemas.T.StringType(), False),
 )
+APPLIED = schemas._s(
+    ("brand", schemas.T.StringType(), False),
+    ("fetched_at", schemas.T.TimestampType(), False),
+    ("fetch_id", schemas.T.LongType(), False),
+)
 RESULT_COLUMNS = ["brand", "date", "output", "rows_written"]
 
 
@@ -71,24 +76,37 @@ class StoreJobs:
         return v if v is not None else self.spark.createDataFrame([], JOB_STATE)
 
     def refresh_mapping(self, today: str) -> DataFrame:
-        """Apply the landed catalog pages to the stored mapping and record completed syncs.
-
-        Brands already synced on ``today`` have no new pages to fetch; every landed
-        response stands for a sync made so far. Applying pages is idempotent
-        (the last application per path wins), so the stored mapping equals the
-        upsert of all landed pages. The mapping is written as a new version, and
-        only syncs that completed are recorded in the job state.
+        """Apply the landed catalog pages not applied yet to the stored mapping and record completed syncs.
+
+        Every landed response stands for a sync made so far. Pages are applied in
+        fetch order on top of the stored mapping, and a per-brand watermark of the
+        last applied page is kept, so a brand already synced today has nothing left
+        to apply and is skipped; the stored mapping always equals the upsert of all
+        landed pages. The mapping is written as a new version before the watermark,
+        so a run that stops in between only re-applies pages, which changes nothing.
+        Only syncs that completed are recorded in the job state. ``last_stale``
+        holds the brands that still need a sync today (for a live fetch).
         """
         day = B.parse_day(today)
         m = self.model
-        stale = M.stale_catalog_brands(m.usable_brands, m.catalog_audit, day)
-        current = self.stored_mapping()
-        updated = M.upsert_mapping(current, m.catalog_products)
+        self.last_stale = M.stale_catalog_brands(m.usable_brands, m.catalog_audit, day)
+        products = m.catalog_products
+        applied = self.wh.read_version("catalog_applied", APPLIED)
+        if applied is not None:
+            seen = applied.select("brand", F.struct("fetched_at", "fetch_id").alias("_w"))
+            products = products.join(seen, "brand", "left").where(
+                F.col("_w").isNull() | (F.struct("fetched_at", "fetch_id") > F.col("_w"))
+            ).drop("_w")
+        updated = M.upsert_mapping(self.stored_mapping(), products)
         self.wh.write_version(updated, "product_mapping")
+        mark = m.catalog_products.groupBy("brand").agg(F.max(F.struct("fetched_at", "fetch_id")).alias("_w"))
+        if applied is not None:
+            mark = mark.unionByName(applied.select("brand", F.struct("fetched_at", "fetch_id").alias("_w"))) \
+                .groupBy("brand").agg(F.max("_w").alias("_w"))
+        self.wh.write_version(mark.select("brand", "_w.fetched_at", "_w.fetch_id"), "catalog_applied")
         synced = M.catalog_sync_state(m.catalog_audit, m.usable_brands)
         state = M.upsert_job_state(self.job_state(), synced)
         self.wh.write_version(state.checkpoint(), "job_state")
-        self.last_stale = stale
         return self.stored_mapping()
 
     def chosen_mapping(self) -> DataFrame:

@@ -185,3 +185,19 @@ def test_refresh_today_skips_while_another_run_holds_the_lock(spark, d):
     assert jobs.refresh_today("2026-04-10 14:00:00") is None
     jobs.wh._fs(held.toString())[1].delete(held, False)
     assert jobs.refresh_today("2026-04-10 14:00:00") is not None
+
+
+def test_refresh_mapping_applies_only_new_pages(spark, d):
+    from storelens import schemas as SC
+
+    jobs = StoreJobs(spark, d, tempfile.mkdtemp(prefix="wh-"))
+    full = spark_rows(R.upsert_mapping(spark, d).select(*SC.PRODUCT_MAPPING.fieldNames()))
+    pages = jobs.model.inputs.catalog_pages
+    times = sorted(r[0] for r in pages.select("fetched_at").collect())
+    cut = times[len(times) // 2]
+    # First run sees the older half of the landed pages, the second run all of them.
+    jobs.model.__dict__["catalog_products"] = jobs.model.catalog_products.where(F.col("fetched_at") <= F.lit(cut))
+    jobs.refresh_mapping(TODAY)
+    del jobs.model.__dict__["catalog_products"]
+    assert spark_rows(jobs.refresh_mapping(TODAY)) == full
+    assert spark_rows(jobs.refresh_mapping(TODAY)) == full
