@@ -29,22 +29,22 @@ from storelens.plans.model import StoreModel
 from storelens.session import DEFAULT_TZ, scratch_dir
 from storelens.sources.sinks import Warehouse
 
-JOB_STATE = schemas._s(
+JOB_STATE = schemas.make_schema(
     ("brand", schemas.T.StringType(), False),
     ("key_name", schemas.T.StringType(), False),
     ("key_value", schemas.T.StringType(), True),
 )
-PROGRESS = schemas._s(
+PROGRESS = schemas.make_schema(
     ("run_key", schemas.T.StringType(), False),
     ("chunk_start", schemas.T.DateType(), False),
     ("chunk_end", schemas.T.DateType(), False),
 )
-LINE_REJECTS = schemas._s(
+LINE_REJECTS = schemas.make_schema(
     ("line_id", schemas.T.LongType(), False),
     ("brand", schemas.T.StringType(), False),
     ("reason", schemas.T.StringType(), False),
 )
-APPLIED = schemas._s(
+APPLIED = schemas.make_schema(
     ("brand", schemas.T.StringType(), False),
     ("fetched_at", schemas.T.TimestampType(), False),
     ("fetch_id", schemas.T.LongType(), False),
@@ -404,7 +404,7 @@ def replace_days(spark: SparkSession, tables_dir: str, start: str = SPAN_START,
         records.groupBy("brand", local_date("started_at").alias("date"), local_hour("started_at").alias("_h"))
         .agg(F.count(F.lit(1)).alias("records"), F.count_distinct("session_id").alias("sessions"))
     )
-    schema = schemas._s(
+    schema = schemas.make_schema(
         ("hour", schemas.T.IntegerType(), False),
         ("records", schemas.T.LongType(), False),
         ("sessions", schemas.T.LongType(), False),

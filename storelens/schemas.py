@@ -23,11 +23,12 @@ RATE = T.DecimalType(18, 4)
 MONEY = T.DecimalType(18, 2)
 
 
-def _s(*fields: tuple) -> T.StructType:
+def make_schema(*fields: tuple) -> T.StructType:
+    """A StructType from (name, type, nullable) triples."""
     return T.StructType([T.StructField(n, t, nullable) for n, t, nullable in fields])
 
 
-BRAND_REGISTRY = _s(
+BRAND_REGISTRY = make_schema(
     ("brand_index", T.IntegerType(), False),
     ("brand_tag", T.StringType(), True),
     ("brand_name", T.StringType(), True),
@@ -38,7 +39,7 @@ BRAND_REGISTRY = _s(
     ("registered_at", T.TimestampType(), False),
 )
 
-WEB_SESSIONS = _s(
+WEB_SESSIONS = make_schema(
     ("session_id", T.LongType(), False),
     ("brand", T.StringType(), False),
     ("started_at", T.TimestampType(), False),
@@ -48,7 +49,7 @@ WEB_SESSIONS = _s(
     ("added_to_cart", T.BooleanType(), True),
 )
 
-ORDER_LINES = _s(
+ORDER_LINES = make_schema(
     ("line_id", T.LongType(), False),
     ("brand", T.StringType(), False),
     ("order_id", T.StringType(), True),
@@ -62,7 +63,7 @@ ORDER_LINES = _s(
     ("exported_at", T.TimestampType(), False),
 )
 
-CATALOG_PAGES = _s(
+CATALOG_PAGES = make_schema(
     ("fetch_id", T.LongType(), False),
     ("brand", T.StringType(), False),
     ("sync_id", T.LongType(), False),
@@ -73,7 +74,7 @@ CATALOG_PAGES = _s(
     ("body", T.StringType(), True),
 )
 
-LANDING_MAPPING = _s(
+LANDING_MAPPING = make_schema(
     ("mapping_id", T.LongType(), False),
     ("brand", T.StringType(), False),
     ("landing_page_path", T.StringType(), False),
@@ -84,7 +85,7 @@ LANDING_MAPPING = _s(
     ("last_synced_at", T.TimestampType(), True),
 )
 
-REPORT_PAGES = _s(
+REPORT_PAGES = make_schema(
     ("fetch_id", T.LongType(), False),
     ("run_id", T.LongType(), False),
     ("brand", T.StringType(), False),
@@ -107,7 +108,7 @@ INPUTS = {
 }
 
 # Stored landing-path mapping (current shape).
-PRODUCT_MAPPING = _s(
+PRODUCT_MAPPING = make_schema(
     ("brand", T.StringType(), False),
     ("landing_page_path", T.StringType(), False),
     ("product_id", T.StringType(), True),
@@ -120,7 +121,7 @@ PRODUCT_MAPPING = _s(
 _DIMS = [(d, T.StringType(), True) for d in DIMENSIONS]
 _MEAS = [(m, T.LongType(), False) for m in MEASURES]
 
-SESSIONS_DAILY = _s(
+SESSIONS_DAILY = make_schema(
     ("brand", T.StringType(), False),
     ("date", T.DateType(), False),
     *_DIMS,
@@ -129,7 +130,7 @@ SESSIONS_DAILY = _s(
     *_MEAS,
 )
 
-SESSIONS_HOURLY = _s(
+SESSIONS_HOURLY = make_schema(
     ("brand", T.StringType(), False),
     ("date", T.DateType(), False),
     ("hour", T.IntegerType(), False),
@@ -139,7 +140,7 @@ SESSIONS_HOURLY = _s(
     *_MEAS,
 )
 
-TYPE_DAILY = _s(
+TYPE_DAILY = make_schema(
     ("brand", T.StringType(), False),
     ("date", T.DateType(), False),
     ("landing_page_type", T.StringType(), False),
@@ -148,7 +149,7 @@ TYPE_DAILY = _s(
     ("add_to_cart_rate", RATE, False),
 )
 
-PATH_DAILY = _s(
+PATH_DAILY = make_schema(
     ("brand", T.StringType(), False),
     ("date", T.DateType(), False),
     ("landing_page_path", T.StringType(), False),
@@ -159,7 +160,7 @@ PATH_DAILY = _s(
     ("conversion_rate_pct", RATE, False),
 )
 
-CAMPAIGN_DAILY = _s(
+CAMPAIGN_DAILY = make_schema(
     ("brand", T.StringType(), False),
     ("date", T.DateType(), False),
     ("landing_page_path", T.StringType(), False),
@@ -171,7 +172,7 @@ CAMPAIGN_DAILY = _s(
     ("conversion_rate_pct", RATE, False),
 )
 
-HOURLY_SUMMARY = _s(
+HOURLY_SUMMARY = make_schema(
     ("brand", T.StringType(), False),
     ("date", T.DateType(), False),
     ("hour", T.IntegerType(), False),
@@ -180,7 +181,7 @@ HOURLY_SUMMARY = _s(
     ("adjusted_number_of_sessions", T.LongType(), True),
 )
 
-PRODUCT_HOURLY = _s(
+PRODUCT_HOURLY = make_schema(
     ("brand", T.StringType(), False),
     ("date", T.DateType(), False),
     ("hour", T.IntegerType(), False),

@@ -22,7 +22,7 @@ from storelens.operators.brands import keep_brands
 from storelens.operators.sessions import COUNTED_CLASSES
 from storelens.session import DEFAULT_TZ
 
-PREVIEW = schemas._s(
+PREVIEW = schemas.make_schema(
     ("brand", schemas.T.StringType(), False),
     ("date", schemas.T.DateType(), False),
     ("hour", schemas.T.IntegerType(), False),
