@@ -56,12 +56,16 @@ class StoreJobs:
     """Jobs over one folder of input tables, storing into one warehouse root."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, warehouse_root: str | None = None,
-                 tz: str = DEFAULT_TZ):
+                 tz: str = DEFAULT_TZ, landing_root: str | None = None):
+        """``landing_root``: read sessions from the landed table of ``plans.ingest.Landing`` (one row per
+        session, partitioned by brand and local day in the same zone) instead of the raw records, so a
+        scoped refresh reads only the partitions of its days."""
         self.spark = spark
         self.tz = tz
         self.tables_dir = tables_dir
         self.model = StoreModel(spark, tables_dir, tz)
         self.wh = Warehouse(spark, warehouse_root or scratch_dir(spark, "warehouse"))
+        self.landing_root = landing_root
 
     # ---- catalog ------------------------------------------------------------------------
     def stored_mapping(self) -> DataFrame:
@@ -117,7 +121,14 @@ class StoreJobs:
 
     # ---- inputs restricted to a scope ------------------------------------------------------
     def _sessions(self, start: dt.date, end: dt.date, visible=None) -> DataFrame:
-        s = S.filter_local_days(self.model.inputs.web_sessions, start, end, self.tz)
+        if self.landing_root:
+            from storelens.plans.ingest import LANDED_SESSIONS
+
+            landed = Warehouse(self.spark, self.landing_root).read("sessions", LANDED_SESSIONS, ["brand", "date"])
+            s = landed.where(F.col("date").between(F.lit(start), F.lit(end))).select(
+                *schemas.WEB_SESSIONS.fieldNames())
+        else:
+            s = S.filter_local_days(self.model.inputs.web_sessions, start, end, self.tz)
         if visible is not None:
             s = s.where(visible)
         return s

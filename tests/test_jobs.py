@@ -201,3 +201,19 @@ def test_refresh_mapping_applies_only_new_pages(spark, d):
     del jobs.model.__dict__["catalog_products"]
     assert spark_rows(jobs.refresh_mapping(TODAY)) == full
     assert spark_rows(jobs.refresh_mapping(TODAY)) == full
+
+
+def test_refresh_from_landed_sessions_matches_raw(spark, d):
+    from storelens.plans.ingest import Landing
+
+    land_root = tempfile.mkdtemp(prefix="land-")
+    Landing(spark, land_root).ingest_sessions(d)
+    raw = StoreJobs(spark, d, tempfile.mkdtemp(prefix="wh-"))
+    landed = StoreJobs(spark, d, tempfile.mkdtemp(prefix="wh-"), landing_root=land_root)
+    a = spark_rows(raw.refresh_daily("2026-03-02", "2026-03-20", TODAY))
+    b = spark_rows(landed.refresh_daily("2026-03-02", "2026-03-20", TODAY))
+    assert a == b
+    for name in ("sessions_daily", "hourly_summary", "path_daily"):
+        assert spark_rows(_table(raw, name)) == spark_rows(_table(landed, name)), name
+    plan = landed._sessions(dt.date(2026, 3, 2), dt.date(2026, 3, 3))._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(date" in plan
