@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import shutil
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -52,3 +54,17 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint root for one run's tables."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the Python workers once per context, as ``--py-files`` would.
+
+    Functions that run on executors then load even where the package is not installed.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_storelens_shipped", False):
+        return
+    package = Path(__file__).resolve().parent
+    target = Path(tempfile.mkdtemp(prefix="storelens-pyfiles-")) / package.name
+    sc.addPyFile(shutil.make_archive(str(target), "zip", package.parent, package.name))
+    sc._storelens_shipped = True

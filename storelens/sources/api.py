@@ -23,6 +23,7 @@ import re
 import time
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from storelens.session import ship_package
 
 REPORT_PAGE_SCHEMA = (
     "brand string, report_date date, report string, page_offset int, attempt int, "
@@ -184,28 +185,9 @@ class CatalogPagesSource(DataSource):
         return _CatalogReader(self.options)
 
 
-def _ship_package(spark) -> None:
-    """Send this package to the Python workers once per context (as ``--py-files`` would),
-    so executors can load the readers and transports even where it is not installed."""
-    import os
-    import shutil
-    import tempfile
-
-    import storelens
-
-    sc = spark.sparkContext
-    if getattr(sc, "_storelens_shipped", False):
-        return
-    root = os.path.dirname(os.path.dirname(os.path.abspath(storelens.__file__)))
-    archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix="storelens-pyfiles-"), "storelens"),
-                                  "zip", root, "storelens")
-    sc.addPyFile(archive)
-    sc._storelens_shipped = True
-
-
 def register(spark) -> None:
     """Make both formats available to ``spark.read.format``."""
-    _ship_package(spark)
+    ship_package(spark)
     spark.dataSource.register(ReportPagesSource)
     spark.dataSource.register(CatalogPagesSource)
 
