@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm import decontamination, personal_data, quality, sharding, tokens, toxicity, url_filter
+from storelens.llm import decontamination, html_text, personal_data, quality, sharding, tokens, toxicity, url_filter
 from storelens.llm.texts import read
 
 
@@ -77,3 +77,9 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity.fit(documents, labels.where(~held_out))
     scored = toxicity.score(documents, model).select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    found = html_text.extract(read(spark, tables_dir, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
