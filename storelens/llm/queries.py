@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm import decontamination, html_text, personal_data, quality, sharding, tokens, toxicity, url_filter
+from storelens.llm import decontamination, html_text, personal_data, quality, sharding, similar_texts, tokens, toxicity, url_filter
 from storelens.llm.texts import read
 
 
@@ -83,3 +83,8 @@ def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of every web page."""
     found = html_text.extract(read(spark, tables_dir, "pages"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def group_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to, by five-word shingles."""
+    return similar_texts.group_similar(read(spark, tables_dir, "documents"))
