@@ -45,6 +45,10 @@ class Prefixes:
         """The fingerprint of each string from a start to an end."""
         return mix((self.sums[ends] - self.sums[starts]) * self.down[starts])
 
+    def every(self, length: int) -> np.ndarray:
+        """The fingerprint of the string of this length at each position."""
+        return mix((self.sums[length:] - self.sums[:-length]) * self.down[: len(self.sums) - length])
+
 
 def word_sets(text: str, size: int) -> np.ndarray:
     """Sorted distinct fingerprints of a text's ``size``-word sequences, A-Z in lower case.

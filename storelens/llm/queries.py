@@ -7,11 +7,14 @@ counts and digests by which two runs can be compared.
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm import decontamination, html_text, personal_data, quality, sharding, similar_texts, tokens, toxicity, url_filter
+from storelens.llm import decontamination, html_text, personal_data, quality, repeated_strings, sharding, similar_texts, tokens, toxicity, url_filter
 from storelens.llm.texts import read
 
 
@@ -88,3 +91,21 @@ def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def group_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to, by five-word shingles."""
     return similar_texts.group_similar(read(spark, tables_dir, "documents"))
+
+
+def remove_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document is left without the 100-byte strings that occur earlier, as a digest."""
+    found = repeated_strings.find_repeats(read(spark, tables_dir, "documents").select("doc_id", "text"))
+
+    @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    def told(texts: pd.Series, repeats: pd.Series) -> pd.DataFrame:
+        rows = []
+        for text, ranges in zip(texts, repeats, strict=True):
+            raw = (text or "").encode("utf-8", "surrogatepass")
+            gone = repeated_strings.covered(raw, ranges)
+            spans = np.count_nonzero(gone[1:] & ~gone[:-1]) + int(gone[:1].sum())
+            kept = np.frombuffer(raw, np.uint8)[~gone].tobytes()
+            rows.append((len(raw), int(gone.sum()), spans, sha256(kept).hexdigest()))
+        return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256"])
+
+    return found.select("doc_id", told("text", "repeats").alias("told")).select("doc_id", "told.*")
