@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from storelens.llm.components import components
 from storelens.llm.fingerprints import mix, word_sets
-from storelens.llm.texts import Shared, prepare_session, with_result
+from storelens.llm.texts import IdFilter, Shared, prepare_session, with_result
 from storelens.session import scratch_dir
 
 SHINGLE = 5
@@ -30,8 +30,6 @@ LEAST_LOAD = 1.2
 #: Texts sampled to learn which shingles are common, and the share of texts that makes them so.
 SAMPLE_ROWS = 4_000
 COMMON_SHARE = 0.005
-#: Bits of the filter that picks the sets to compare; its size does not depend on the data.
-FILTER_BITS = 1 << 27
 
 
 def _digest(shingles: np.ndarray) -> int:
@@ -42,20 +40,21 @@ def _digest(shingles: np.ndarray) -> int:
 def _parts(shingles: np.ndarray, parts: int, common: np.ndarray) -> np.ndarray:
     """Signatures of a sorted set at one band.
 
-    A linked set differs in ``len(shingles) // 4`` parts at most. If more parts than that hold two
-    shingles and an uncommon one, those are enough; else all parts with shingles are taken; and if
-    these are too few as well, a signature that all such sets share.
+    A linked set differs in ``len(shingles) // 4`` parts at most, so one more part than that is enough,
+    if all sets choose theirs by the same order. The order begins with parts that say most: those with an
+    uncommon shingle, then those with many. A set with too few parts has a signature that all such sets share.
     """
     spoilt = len(shingles) // 4
     part = ((shingles >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-    starts = np.flatnonzero(np.diff(part, prepend=np.uint64(parts)))
+    starts = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
     names = mix(np.add.reduceat(mix(shingles), starts) + part[starts] * np.uint64(0x9E3779B97F4A7C15) + np.uint64(parts))
-    at = np.minimum(np.searchsorted(common, shingles), max(0, len(common) - 1))
-    rare = common[at] != shingles if len(common) else np.ones(len(shingles), bool)
-    rich = (np.diff(starts, append=len(shingles)) >= 2) & (np.add.reduceat(rare.astype(int), starts) > 0)
-    if rich.sum() > spoilt:
-        return names[rich]
-    return names if len(names) > spoilt else np.append(names, np.uint64(parts))
+    if len(names) <= spoilt:
+        return np.append(names, np.uint64(parts))
+    rare = np.ones(len(shingles), np.int64)
+    if len(common):
+        rare[common[np.minimum(np.searchsorted(common, shingles), len(common) - 1)] == shingles] = 0
+    said = np.minimum(np.add.reduceat(rare, starts), 1) * len(shingles) + np.diff(starts, append=len(shingles))
+    return names[np.lexsort((names, -said))[: spoilt + 1]]
 
 
 def signatures(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
@@ -85,21 +84,9 @@ def _common_shingles(texts: DataFrame) -> np.ndarray:
     return np.sort(often.select("shingle").toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
 
 
-def _filter(ids: DataFrame) -> np.ndarray:
-    """A bitmap of the ids, of fixed size."""
-    bit = F.pmod("id", F.lit(FILTER_BITS)) + 1
-    rows = ids.groupBy(F.bitmap_bucket_number(bit).alias("k")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect()
-    bits = np.zeros(FILTER_BITS // 8, np.uint8)
-    for r in rows:
-        part = np.frombuffer(r["bits"], np.uint8)
-        bits[(r["k"] - 1) * len(part) : r["k"] * len(part)] = part
-    return bits
-
-
 def _linked(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs (a, b) of set ids that are alike enough, by comparing the sets themselves."""
-    spark = texts.sparkSession
-    wanted = Shared(spark, _filter(pairs.select(F.explode(F.array("a", "b")).alias("id"))), lambda bits: bits)
+    wanted = IdFilter(pairs.select(F.explode(F.array("a", "b")).alias("id")), "id")
 
     def sets(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = set()
@@ -108,8 +95,7 @@ def _linked(texts: DataFrame, pairs: DataFrame) -> DataFrame:
             for text in batch["text"]:
                 shingles = word_sets(text or "", SHINGLE)
                 name = _digest(shingles)
-                bit = name % FILTER_BITS
-                if name not in seen and wanted.get()[bit >> 3] >> (bit & 7) & 1:
+                if name not in seen and wanted.may_hold(np.array([name]))[0]:
                     seen.add(name)
                     rows.append((name, shingles.tobytes()))
             yield pd.DataFrame(rows, columns=["id", "shingles"])

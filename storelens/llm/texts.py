@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable
 from typing import Any
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ class Shared:
 
     def get(self) -> Any:
         if self.key not in self._built:
-            if len(self._built) >= 4:
+            if len(self._built) >= 8:
                 self._built.clear()
             self._built[self.key] = self.build(self.data.value)
         return self._built[self.key]
@@ -61,6 +62,28 @@ def with_result(df: DataFrame, name: str, source: str, schema: str, work: Callab
     return df.withColumn(name, run(F.col(source).cast("string")))
 
 
+class IdFilter:
+    """Tells which 64-bit ids are surely not in a table. Its size is fixed, so it can be broadcast at any scale.
+
+    A few other ids pass too, more of them the larger the table; what passes is still to be compared.
+    """
+
+    BITS = 1 << 27
+
+    def __init__(self, ids: DataFrame, column: str):
+        bit = F.pmod(column, F.lit(self.BITS)) + 1
+        found = ids.groupBy(F.bitmap_bucket_number(bit).alias("k")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+        bits = np.zeros(self.BITS // 8, np.uint8)
+        for r in found.toLocalIterator():
+            part = np.frombuffer(r["bits"], np.uint8)
+            bits[(r["k"] - 1) * len(part) : r["k"] * len(part)] = part
+        self.bits = Shared(ids.sparkSession, bits, lambda x: x)
+
+    def may_hold(self, ids: np.ndarray) -> np.ndarray:
+        bit = ids.view(np.int64) % self.BITS
+        return (self.bits.get()[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
+
+
 def with_text(df: DataFrame, text: str, new_text: str) -> DataFrame:
     """Put ``new_text`` in place of the text and bring the length column up to date, if there is one."""
     df = df.withColumn(text, F.col(new_text))
