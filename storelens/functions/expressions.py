@@ -41,9 +41,9 @@ def blank_to(col, default=None) -> Column:
 
 
 def is_plain_count(col) -> Column:
-    """True when text is NULL, '' or an unsigned whole number in plain digits."""
+    """True when text is NULL, '' or an unsigned whole number in plain digits that fits a long."""
     c = _c(col)
-    return c.isNull() | (c == F.lit("")) | c.rlike("^[0-9]+$")
+    return c.isNull() | (c == F.lit("")) | (c.rlike(r"\A[0-9]+\z") & c.try_cast("long").isNotNull())
 
 
 def count_from_text(col) -> Column:
@@ -55,7 +55,7 @@ def count_from_text(col) -> Column:
 def is_plain_hour(col) -> Column:
     """True when text is a whole hour 0..23 written in plain digits."""
     c = _c(col)
-    return c.isNotNull() & c.rlike("^[0-9]+$") & (F.length(c) <= 4) & c.try_cast("int").between(0, 23)
+    return c.isNotNull() & c.rlike(r"\A0*(?:1?[0-9]|2[0-3])\z")
 
 
 def local_micros(ts, tz: str = DEFAULT_TZ) -> Column:

@@ -36,19 +36,14 @@ JOB_STATE = schemas.make_schema(
 )
 PROGRESS = schemas.make_schema(
     ("run_key", schemas.T.StringType(), False),
-    ("chunk_start", schemas.T.DateType(), False),
-    ("chunk_end", schemas.T.DateType(), False),
+    ("chunk_start", schemas.T.DateType(), True),
+    ("chunk_end", schemas.T.DateType(), True),
 )
 LINE_REJECTS = schemas.make_schema(
     ("line_id", schemas.T.LongType(), False),
     ("brand", schemas.T.StringType(), False),
     ("reason", schemas.T.StringType(), False),
 )
-APPLIED = schemas.make_schema(
-    ("brand", schemas.T.StringType(), False),
-    ("fetched_at", schemas.T.TimestampType(), False),
-    ("fetch_id", schemas.T.LongType(), False),
-)
 RESULT_COLUMNS = ["brand", "date", "output", "rows_written"]
 
 
@@ -80,34 +75,18 @@ class StoreJobs:
         return v if v is not None else self.spark.createDataFrame([], JOB_STATE)
 
     def refresh_mapping(self, today: str) -> DataFrame:
-        """Apply the landed catalog pages not applied yet to the stored mapping and record completed syncs.
-
-        Every landed response stands for a sync made so far. Pages are applied in
-        fetch order on top of the stored mapping, and a per-brand watermark of the
-        last applied page is kept, so a brand already synced today has nothing left
-        to apply and is skipped; the stored mapping always equals the upsert of all
-        landed pages. The mapping is written as a new version before the watermark,
-        so a run that stops in between only re-applies pages, which changes nothing.
-        Only syncs that completed are recorded in the job state. ``last_stale``
-        holds the brands that still need a sync today (for a live fetch).
+        """Apply all landed catalog pages to the stored mapping and record completed syncs.
+
+        Every landed response stands for a sync made so far. All pages are applied again
+        in fetch order, so one that lands late takes its place among the others, and the
+        stored mapping always equals the upsert of all landed pages. Only syncs that
+        completed are recorded in the job state. ``last_stale`` holds the brands that
+        still need a sync today (for a live fetch).
         """
         day = B.parse_day(today)
         m = self.model
         self.last_stale = M.stale_catalog_brands(m.usable_brands, m.catalog_audit, day)
-        products = m.catalog_products
-        applied = self.wh.read_version("catalog_applied", APPLIED)
-        if applied is not None:
-            seen = applied.select("brand", F.struct("fetched_at", "fetch_id").alias("_w"))
-            products = products.join(seen, "brand", "left").where(
-                F.col("_w").isNull() | (F.struct("fetched_at", "fetch_id") > F.col("_w"))
-            ).drop("_w")
-        updated = M.upsert_mapping(self.stored_mapping(), products)
-        self.wh.write_version(updated, "product_mapping")
-        mark = m.catalog_products.groupBy("brand").agg(F.max(F.struct("fetched_at", "fetch_id")).alias("_w"))
-        if applied is not None:
-            mark = mark.unionByName(applied.select("brand", F.struct("fetched_at", "fetch_id").alias("_w"))) \
-                .groupBy("brand").agg(F.max("_w").alias("_w"))
-        self.wh.write_version(mark.select("brand", "_w.fetched_at", "_w.fetch_id"), "catalog_applied")
+        self.wh.write_version(M.upsert_mapping(self.stored_mapping(), m.catalog_products), "product_mapping")
         synced = M.catalog_sync_state(m.catalog_audit, m.usable_brands)
         state = M.upsert_job_state(self.job_state(), synced)
         self.wh.write_version(state.checkpoint(), "job_state")
@@ -144,15 +123,20 @@ class StoreJobs:
         text = "|".join([job, self.tables_dir, self.tz, *map(str, params)])
         return hashlib.sha1(text.encode()).hexdigest()
 
-    def _done_chunks(self, run_key: str) -> set:
+    def _marks(self, run_key: str) -> list:
         path = self.wh.path("_progress")
         base, fs = self.wh._fs(path)
         if not fs.exists(base):
-            return set()
-        done = self.spark.read.schema(PROGRESS).parquet(path).where(F.col("run_key") == run_key)
-        return {(r["chunk_start"], r["chunk_end"]) for r in done.collect()}
+            return []
+        return self.spark.read.schema(PROGRESS).parquet(path).where(F.col("run_key") == run_key).collect()
+
+    def _finished_runs(self, job_key: str) -> int:
+        return len(self._marks(job_key))
+
+    def _done_chunks(self, run_key: str) -> set:
+        return {(r["chunk_start"], r["chunk_end"]) for r in self._marks(run_key)}
 
-    def _mark_done(self, run_key: str, s: dt.date, e: dt.date) -> None:
+    def _mark_done(self, run_key: str, s: dt.date | None, e: dt.date | None) -> None:
         self.spark.createDataFrame([(run_key, s, e)], PROGRESS).write.mode("append").parquet(self.wh.path("_progress"))
 
     @staticmethod
@@ -168,7 +152,9 @@ class StoreJobs:
 
     def _run_chunks(self, job: str, start: str, end: str, chunk_days, params, build) -> DataFrame:
         s, e = B.day_range(start, end)
-        key = self._run_key(job, s, e, *params)
+        job_key = self._run_key(job, s, e, *params)
+        # A finished run leaves a mark without days, and the next one starts with none of its chunks done.
+        key = f"{job_key}-{self._finished_runs(job_key)}"
         done = self._done_chunks(key)
         for cs, ce in self._chunks(s, e, chunk_days):
             if (cs, ce) in done:
@@ -177,6 +163,7 @@ class StoreJobs:
             for name, df in build(cs, ce):
                 self.wh.replace_days(df, name, scope)
             self._mark_done(key, cs, ce)
+        self._mark_done(job_key, None, None)
         return B.brand_day_grid(self.model.usable_brands, start, end)
 
     def _result(self, scope: DataFrame, outputs: list[str]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import shutil
 import tempfile
 import uuid
@@ -33,9 +34,9 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "store
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder that holds checkpoints and intermediate tables.
 
-    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint dir). Only
-    when neither is set, which happens in local runs and tests, a fresh temporary
-    folder is created and registered as the checkpoint dir.
+    Taken from ``spark.checkpoint.dir`` (or the context's checkpoint dir). When
+    neither is set, a local session gets a fresh temporary folder; on a cluster,
+    whose executors could not see it, this is an error.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
@@ -45,6 +46,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if conf_dir:
         sc.setCheckpointDir(conf_dir)
         return sc._jsc.sc().getCheckpointDir().get()
+    if not re.fullmatch(r"local(\[.*\])?", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="storelens-ckpt-")
     sc.setCheckpointDir(local)
     return sc._jsc.sc().getCheckpointDir().get()
