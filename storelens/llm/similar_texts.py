@@ -11,7 +11,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.llm.components import components
@@ -30,6 +30,8 @@ LEAST_LOAD = 1.2
 #: Texts sampled to learn which shingles are common, and the share of texts that makes them so.
 SAMPLE_ROWS = 4_000
 COMMON_SHARE = 0.005
+#: Columns of a set's sketch, 64 bits each.
+SKETCH = ("s0", "s1", "s2", "s3")
 
 
 def _digest(shingles: np.ndarray) -> int:
@@ -37,6 +39,15 @@ def _digest(shingles: np.ndarray) -> int:
     return int(mix(np.array([mix(shingles).sum(dtype=np.uint64) + np.uint64(len(shingles))])).view(np.int64)[0])
 
 
+def _sketch(shingles: np.ndarray) -> list[int]:
+    """For each of 256 buckets, whether it holds an odd number of the shingles.
+
+    Every bit in which two sketches differ stands for at least one shingle that only one of the sets has.
+    """
+    odd = np.bincount((shingles & np.uint64(64 * len(SKETCH) - 1)).astype(np.int64), minlength=64 * len(SKETCH)) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
+
+
 def _parts(shingles: np.ndarray, parts: int, common: np.ndarray) -> np.ndarray:
     """Signatures of a sorted set at one band.
 
@@ -119,8 +130,17 @@ def _near_in_size(a: str, b: str):
     return (100 * F.least(a, b) >= PERCENT * F.greatest(a, b))
 
 
-def similar_sets(texts: DataFrame) -> DataFrame:
-    """(id, component) of all shingle sets in column ``text`` that are linked with another one."""
+def _may_be_alike() -> Column:
+    """False for pairs whose sketches differ in more bits than linked sets differ in shingles."""
+    differ = sum(F.bit_count(F.col(s).bitwiseXOR(F.col(f"{s}_b"))) for s in SKETCH)
+    return (100 + PERCENT) * differ <= (100 - PERCENT) * (F.col("n") + F.col("n_b"))
+
+
+def similar_sets(texts: DataFrame, sketches: DataFrame) -> DataFrame:
+    """(id, component) of all shingle sets in column ``text`` that are linked with another one.
+
+    ``sketches`` has one row (id, columns of SKETCH) for each set.
+    """
     spark = texts.sparkSession
     common = Shared(spark, _common_shingles(texts), lambda x: x)
 
@@ -151,12 +171,12 @@ def similar_sets(texts: DataFrame) -> DataFrame:
     links = _linked(texts, tried)
     joined = components(links)
 
-    # Then all sets that share a signature but are still in different groups.
+    # Then all sets that share a signature but are still in different groups, if their sketches allow a link.
     rows = rows.join(joined, "id", "left").select("signature", "id", "n", F.coalesce("component", "id").alias("c"))
-    rows = rows.withColumns({"low": F.min("c").over(group), "high": F.max("c").over(group)}).where("low != high").drop("low", "high")
-    other = rows.toDF("signature", "b", "n_b", "c_b")
-    rest = rows.join(other, "signature").where((F.col("c") < F.col("c_b")) & _near_in_size("n", "n_b"))
-    rest = rest.select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct().join(tried, ["a", "b"], "left_anti").checkpoint()
+    rows = rows.withColumns({"low": F.min("c").over(group), "high": F.max("c").over(group)}).where("low != high").drop("low", "high").join(sketches, "id")
+    other = rows.select("signature", *[F.col(c).alias(f"{c}_b") for c in ("id", "n", "c", *SKETCH)])
+    rest = rows.join(other, "signature").where((F.col("c") < F.col("c_b")) & _near_in_size("n", "n_b") & _may_be_alike())
+    rest = rest.select(F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b")).distinct().join(tried, ["a", "b"], "left_anti").checkpoint()
     return components(links.union(_linked(texts, rest))) if not rest.isEmpty() else joined
 
 
@@ -173,10 +193,11 @@ def group_similar(documents: DataFrame, text: str = "text", key: str = "doc_id")
     def sizes(all_texts: list[str]) -> Iterator[tuple]:
         for t in all_texts:
             shingles = word_sets(t, SHINGLE)
-            yield len(shingles), _digest(shingles)
+            yield len(shingles), _digest(shingles), *_sketch(shingles)
 
-    sized = with_result(texts, "sized", "text", "n long, id long", sizes).select("key", "sized.*").checkpoint()
-    groups = similar_sets(texts.select("text"))
+    fields = ", ".join(f"{name} long" for name in ("n", "id", *SKETCH))
+    sized = with_result(texts, "sized", "text", fields, sizes).select("key", "sized.*").checkpoint()
+    groups = similar_sets(texts.select("text"), sized.select("id", *SKETCH).dropDuplicates(["id"]))
     grouped = sized.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     firsts = grouped.where("n > 0").groupBy("component").agg(F.min("key").alias("first"))
     named = grouped.join(firsts, "component", "left")
