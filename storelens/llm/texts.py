@@ -9,6 +9,7 @@ from typing import Any
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,18 +17,25 @@ from storelens.session import checkpoint_root, ship_package
 
 
 class Shared:
-    """A value that each Python worker builds once, from data that the driver broadcasts."""
+    """A value that each Python worker builds once, from data that the driver broadcasts.
+
+    Workers live on from stage to stage, so building a value drops those that only earlier tasks used.
+    """
 
     _built: dict[str, Any] = {}
+    _used_by: dict[str, int | None] = {}
 
     def __init__(self, spark: SparkSession, data: Any, build: Callable[[Any], Any]):
         self.key, self.data, self.build = uuid.uuid4().hex, spark.sparkContext.broadcast(data), build
 
     def get(self) -> Any:
+        context = TaskContext.get()
+        task = context.taskAttemptId() if context else None
         if self.key not in self._built:
-            if len(self._built) >= 8:
-                self._built.clear()
+            for key in [k for k in self._built if self._used_by[k] != task or len(self._built) >= 8]:
+                del self._built[key], self._used_by[key]
             self._built[self.key] = self.build(self.data.value)
+        self._used_by[self.key] = task
         return self._built[self.key]
 
 
