@@ -22,7 +22,7 @@ WORDS = regex.compile(
 #: Words of more bytes are merged with a heap, since scanning them would take quadratic time.
 SHORT = 64
 #: Words, and as many stretches between spaces, whose ids a Python worker keeps; a full store starts anew.
-KEPT = 600_000
+KEPT = 150_000
 #: Characters of text whose new words are merged together.
 TOGETHER = 2_000_000
 #: White space that belongs to more than one stretch between spaces.
