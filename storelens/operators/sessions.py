@@ -21,14 +21,22 @@ def clean_dimensions() -> list:
     return cols
 
 
-def one_record_per_session(sessions: DataFrame) -> DataFrame:
+def countable(sessions: DataFrame, brands: DataFrame) -> DataFrame:
+    """The records that traffic reports count: class 'human' or 'bot', of the listed brands."""
+    return keep_brands(sessions.where(F.col("human_or_bot_session").isin(*COUNTED_CLASSES)), brands)
+
+
+def one_record_per_session(sessions: DataFrame, dimensions: bool = True) -> DataFrame:
     """The record that stands for each session_id: earliest received, ties broken on the other columns.
 
+    Without ``dimensions``, the landing and campaign columns are neither read nor shuffled. They come
+    last in the order, so the other columns are the same either way.
+
     Records are shuffled once by session_id (no skew: ids are near unique) and
     reduced there. Re-deliveries are rare, so a map-side partial aggregation
     would sort every record for almost no reduction; repartitioning first skips it.
     """
-    cols = ["received_at", "brand", "started_at", *DIMENSIONS, "human_or_bot_session", "added_to_cart"]
+    cols = ["received_at", "brand", "started_at", "human_or_bot_session", "added_to_cart", *DIMENSIONS * dimensions]
     first = sessions.repartition("session_id").groupBy("session_id").agg(F.min(F.struct(*cols)).alias("_r"))
     return first.select("session_id", *[F.col(f"_r.{c}").alias(c) for c in cols])
 
@@ -39,29 +47,30 @@ def counted_sessions(
     tz: str = DEFAULT_TZ,
     require_path: bool = False,
     one_per_session: bool = False,
+    dimensions: bool = True,
 ) -> DataFrame:
     """One row per counted session: each session_id once, class 'human' or 'bot', usable brand.
 
-    Every session_id is represented by one record (see ``one_record_per_session``)
-    and the rules apply to that record, so a session is counted at most once
-    and the hourly totals always cover the snapshot. Adds the local ``date`` and
+    Every session_id with a countable record is represented by one of these (see
+    ``one_record_per_session``). The path rule applies to that record, so a session is counted
+    at most once and the hourly totals always cover the snapshot. Adds the local ``date`` and
     ``hour`` of ``started_at``, cleans the dimensions and turns the cart flag
     into a non-NULL boolean ``atc``. With ``require_path``, sessions without a
     landing path are left out (the snapshot rule). Pass ``one_per_session`` when
-    ``sessions`` already went through ``one_record_per_session``.
+    ``sessions`` already went through ``one_record_per_session``, and leave out the
+    ``dimensions`` for totals that do not need them.
     """
-    s = sessions if one_per_session else one_record_per_session(sessions)
-    s = s.where(F.col("human_or_bot_session").isin(*COUNTED_CLASSES))
+    s = countable(sessions, brands)
+    s = s if one_per_session else one_record_per_session(s, dimensions)
     if require_path:
         s = s.where(F.col("landing_page_path").isNotNull() & (F.col("landing_page_path") != F.lit("")))
-    s = keep_brands(s, brands)
     return s.select(
         "session_id",
         "brand",
         local_date("started_at", tz).alias("date"),
         local_hour("started_at", tz).alias("hour"),
         "started_at",
-        *clean_dimensions(),
+        *(clean_dimensions() if dimensions else []),
         F.coalesce(F.col("added_to_cart"), F.lit(False)).alias("atc"),
     )
 

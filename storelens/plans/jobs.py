@@ -51,14 +51,18 @@ class StoreJobs:
     """Jobs over one folder of input tables, storing into one warehouse root."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, warehouse_root: str | None = None,
-                 tz: str = DEFAULT_TZ, landing_root: str | None = None):
+                 tz: str = DEFAULT_TZ, landing_root: str | None = None, brand: str | None = None,
+                 brand_index: int | None = None):
         """``landing_root``: read sessions from the landed table of ``plans.ingest.Landing`` (one row per
         session, partitioned by brand and local day in the same zone) instead of the raw records, so a
-        scoped refresh reads only the partitions of its days."""
+        scoped refresh reads only the partitions of its days. ``brand`` (a tag) and ``brand_index`` narrow
+        every job to one usable brand; the stored days of all others stay as they are."""
         self.spark = spark
         self.tz = tz
         self.tables_dir = tables_dir
         self.model = StoreModel(spark, tables_dir, tz)
+        self.model.usable_brands = B.select_brands(self.model.usable_brands, brand, brand_index)
+        self.scope_key = [p for p in (brand, brand_index) if p is not None]
         self.wh = Warehouse(spark, warehouse_root or scratch_dir(spark, "warehouse"))
         self.landing_root = landing_root
 
@@ -120,7 +124,7 @@ class StoreJobs:
 
     # ---- progress ------------------------------------------------------------------------
     def _run_key(self, job: str, *params) -> str:
-        text = "|".join([job, self.tables_dir, self.tz, *map(str, params)])
+        text = "|".join([job, self.tables_dir, self.tz, *map(str, [*params, *self.scope_key])])
         return hashlib.sha1(text.encode()).hexdigest()
 
     def _marks(self, run_key: str) -> list:
@@ -174,14 +178,16 @@ class StoreJobs:
     def daily_outputs(self, start: dt.date, end: dt.date, chosen: DataFrame, visible_sessions=None,
                       visible_lines=None):
         """The five daily tables for a date range, as (name, DataFrame) pairs."""
-        # One de-duplication of the scoped records, shared by the snapshot and the hourly totals.
-        sessions = S.one_record_per_session(self._sessions(start, end, visible_sessions)).checkpoint()
         brands = self.model.usable_brands
+        sessions = self._sessions(start, end, visible_sessions)
+        if not self.landing_root:
+            # One de-duplication of the scoped records, shared by the snapshot and the hourly totals.
+            sessions = S.one_record_per_session(S.countable(sessions, brands)).checkpoint()
         landed = S.counted_sessions(sessions, brands, self.tz, require_path=True, one_per_session=True).where(
             F.col("date").between(F.lit(start), F.lit(end)))
         snapshot = S.sessions_daily(landed, chosen).checkpoint()
         orders = O.daily_product_orders(self._lines(start, end, visible_lines))
-        counted = S.counted_sessions(sessions, brands, self.tz, one_per_session=True)
+        counted = S.counted_sessions(sessions, brands, self.tz, one_per_session=True, dimensions=False)
         summary = S.densify_hours(S.sessions_by_hour(counted), brands, start.isoformat(), end.isoformat())
         return [
             ("sessions_daily", snapshot),
@@ -193,8 +199,8 @@ class StoreJobs:
 
     def hourly_outputs(self, start: dt.date, end: dt.date, chosen: DataFrame):
         """Hourly session detail and the hourly product rollup for a date range."""
-        landed = S.counted_sessions(self._sessions(start, end), self.model.usable_brands, self.tz,
-                                    require_path=True).where(F.col("date").between(F.lit(start), F.lit(end)))
+        landed = S.counted_sessions(self._sessions(start, end), self.model.usable_brands, self.tz, require_path=True,
+                                    one_per_session=bool(self.landing_root)).where(F.col("date").between(F.lit(start), F.lit(end)))
         detail = S.sessions_hourly(landed, chosen).checkpoint()
         lines = self._lines(start, end).where(O.placeable())
         rollup = P.product_hourly(P.hourly_product_traffic(detail), O.hourly_product_sales(lines))
@@ -225,7 +231,8 @@ class StoreJobs:
         """Store exactly 24 zero-filled hourly rows per usable brand-day; returns the stored rows."""
         s, e = B.day_range(start, end)
         brands = self.model.usable_brands
-        counted = S.counted_sessions(self._sessions(s, e), brands, self.tz)
+        counted = S.counted_sessions(self._sessions(s, e), brands, self.tz, one_per_session=bool(self.landing_root),
+                                     dimensions=False)
         summary = S.densify_hours(S.sessions_by_hour(counted), brands, start, end)
         scope = B.brand_day_grid(brands, start, end)
         self.wh.replace_days(summary, "hourly_summary", scope)
@@ -288,10 +295,9 @@ class StoreJobs:
         m = self.model
         grid = B.brand_day_grid(m.usable_brands, start, end)
         chosen = self.chosen_mapping().checkpoint()
-        in_range = F.col("date").between(F.lit(s), F.lit(e))
-        daily_rows = m.report_rows("daily").where(in_range).checkpoint()
-        detail_rows = m.report_rows("hourly_detail").where(in_range).checkpoint()
-        total_rows = m.report_rows("hourly_total").where(in_range).checkpoint()
+        daily_rows = m.report_rows("daily", (s, e)).checkpoint()
+        detail_rows = m.report_rows("hourly_detail", (s, e)).checkpoint()
+        total_rows = m.report_rows("hourly_total", (s, e)).checkpoint()
         rejected = reduce(DataFrame.unionByName, [
             r.where(F.col("reason").isNotNull()).select("fetch_id", "row_index", "run_id", "brand", "date", "report",
                                                         "reason")
@@ -303,7 +309,7 @@ class StoreJobs:
         orders = O.daily_product_orders(self._lines(s, e))
         lines = self._lines(s, e).where(O.placeable())
         rollup = P.product_hourly(P.hourly_product_traffic(detail), O.hourly_product_sales(lines))
-        runs = {r: m.report_runs(r).where(in_range).select("brand", "date").checkpoint()
+        runs = {r: m.report_runs(r, (s, e)).select("brand", "date").checkpoint()
                 for r in ("daily", "hourly_detail", "hourly_total")}
         summary = S.report_summary(total_rows, runs["hourly_total"])
         plan = [
@@ -383,7 +389,9 @@ def export_product_hourly(spark: SparkSession, tables_dir: str, url: str | None
         driver = "org.apache.derby.jdbc.EmbeddedDriver"
     target = JdbcTarget(spark, url, table, schemas.PRODUCT_HOURLY, driver=driver)
     rollup = StoreModel(spark, tables_dir).product_hourly.checkpoint()
-    target.replace_days(rollup, batch_size=500)
+    target.create()
+    # The rollup covers all days, so every brand-day that the target holds is replaced, empty ones too.
+    target.replace_days(rollup, batch_size=500, scope=rollup.select("brand", "date").union(target.read().select("brand", "date")))
     return target.read()
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storelens.operators import brands as B
 from storelens.operators import mapping as M
@@ -58,8 +59,8 @@ class StoreModel:
 
     @cached_property
     def all_sessions(self) -> DataFrame:
-        """Counted sessions with or without a landing path (the hourly totals' input)."""
-        return S.counted_sessions(self.inputs.web_sessions, self.usable_brands, self.tz, require_path=False)
+        """Counted sessions with or without a landing path, without their dimensions (the hourly totals' input)."""
+        return S.counted_sessions(self.inputs.web_sessions, self.usable_brands, self.tz, dimensions=False)
 
     @cached_property
     def sessions_daily(self) -> DataFrame:
@@ -123,17 +124,28 @@ class StoreModel:
 
         return RP.audit_report_pages(self.classified_reports)
 
-    def report_runs(self, report: str) -> DataFrame:
+    def _classified_report(self, report: str, days: tuple | None) -> DataFrame:
+        """Responses of one report, of the (first, last) day if given: only these are read and parsed."""
+        from storelens.sources import report_pages as RP
+
+        pages = self.inputs.report_pages.where(F.col("report") == F.lit(report))
+        if days:
+            pages = pages.where(F.col("report_date").between(*map(F.lit, days)))
+        return RP.classify_responses(pages).repartition("run_id")
+
+    def report_runs(self, report: str, days: tuple | None = None) -> DataFrame:
         """(brand, date, run_id) of the chosen complete run per usable brand-day."""
         from storelens.sources import report_pages as RP
 
-        return RP.chosen_runs(self.report_audit, self.usable_brands, report)
+        audit = RP.audit_report_pages(self._classified_report(report, days))
+        return RP.chosen_runs(audit, self.usable_brands, report)
 
-    def report_rows(self, report: str) -> DataFrame:
+    def report_rows(self, report: str, days: tuple | None = None) -> DataFrame:
         """Decoded rows of the chosen complete run per usable brand-day, each with a reject ``reason``."""
         from storelens.sources import report_pages as RP
 
-        runs = self.report_runs(report)
+        runs = self.report_runs(report, days)
+        decoded = RP.decode_report_pages(self._classified_report(report, days))
         if report == "hourly_total":
-            return RP.summary_rows(self.decoded_reports, runs)
-        return RP.report_rows(self.decoded_reports, runs, with_hour=(report == "hourly_detail"))
+            return RP.summary_rows(decoded, runs)
+        return RP.report_rows(decoded, runs, with_hour=(report == "hourly_detail"))

@@ -16,14 +16,15 @@ ws AS (
          CAST(floor(((epoch_us(started_at) + 19800000000) % 86400000000) / 3600000000) AS INTEGER) AS hour
   FROM (
     SELECT * FROM web_sessions
+    WHERE human_or_bot_session IN ('human', 'bot') AND brand IN (SELECT brand FROM usable)
     QUALIFY row_number() OVER (
       PARTITION BY session_id
-      ORDER BY received_at NULLS FIRST, brand NULLS FIRST, started_at NULLS FIRST, landing_page_type NULLS FIRST,
+      ORDER BY received_at NULLS FIRST, brand NULLS FIRST, started_at NULLS FIRST, human_or_bot_session NULLS FIRST,
+               added_to_cart NULLS FIRST, landing_page_type NULLS FIRST,
                landing_page_path NULLS FIRST, utm_source NULLS FIRST, utm_medium NULLS FIRST,
                utm_campaign NULLS FIRST, utm_content NULLS FIRST, utm_term NULLS FIRST,
-               referrer_name NULLS FIRST, human_or_bot_session NULLS FIRST, added_to_cart NULLS FIRST) = 1
+               referrer_name NULLS FIRST) = 1
   ) r
-  WHERE human_or_bot_session IN ('human', 'bot') AND brand IN (SELECT brand FROM usable)
 ),
 cs AS (
   SELECT session_id, brand, date, hour,

@@ -168,6 +168,31 @@ def test_export_twice_leaves_no_copies(spark, d):
     assert spark_rows(target.read()) == spark_rows(rollup)
 
 
+def test_export_clears_days_that_became_empty(spark):
+    import uuid
+
+    from storelens.sources.jdbc import JdbcTarget
+
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
+    target = JdbcTarget(spark, url, "hourly_summary", schemas.HOURLY_SUMMARY, driver="org.apache.derby.jdbc.EmbeddedDriver")
+    days = [dt.date(2026, 3, 2), dt.date(2026, 3, 3)]
+    both = spark.createDataFrame([("b", day, 0, 5, 1, None) for day in days], schemas.HOURLY_SUMMARY)
+    target.replace_days(both)
+    left = both.where(F.col("date") == F.lit(days[1]))
+    target.replace_days(left, scope=both.select("brand", "date"))
+    assert [r.date for r in target.read().collect()] == days[1:]
+
+
+def test_a_job_can_run_for_one_brand(spark, d):
+    brand = sorted(r.brand for r in R.usable_brands(spark, d).collect())[0]
+    jobs = StoreJobs(spark, d, tempfile.mkdtemp(prefix="wh-"), brand=brand)
+    got = jobs.refresh_hourly_summary("2026-03-02", "2026-03-03")
+    want = R.hourly_summary(spark, d, "2026-03-02", "2026-03-03").where(F.col("brand") == F.lit(brand))
+    assert spark_rows(got) == spark_rows(want.select(*got.columns))
+    with pytest.raises(ValueError):
+        StoreJobs(spark, d, tempfile.mkdtemp(prefix="wh-"), brand="no such brand")
+
+
 def test_report_summary_gives_24_rows_per_chosen_run(spark, d):
     summary = R.report_hourly_summary(spark, d)
     audit = R.audit_report_pages(spark, d)

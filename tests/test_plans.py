@@ -33,3 +33,21 @@ def test_small_sides_are_broadcast(spark):
     plan = _plan(m.sessions_daily)
     assert "BroadcastHashJoin" in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_hourly_totals_filter_at_the_scan_and_skip_the_dimensions(spark):
+    plan = _plan(StoreModel(spark, data_dir("sf0.001")).sessions_by_hour)
+    scan = next(line for line in plan.split("\n") if "FileScan" in line and "session_id" in line)
+    assert "In(human_or_bot_session, [bot,human])" in scan
+    assert "landing_page_path" not in scan and "utm_source" not in scan
+
+
+def test_report_rows_read_only_their_report_and_days(spark):
+    m = StoreModel(spark, data_dir("sf0.001"))
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")  # plans cut long filter lists short
+    try:
+        plan = _plan(m.report_rows("daily", (dt.date(2026, 3, 2), dt.date(2026, 3, 8))))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    scans = [line for line in plan.split("\n") if "FileScan" in line and "fetch_id" in line]
+    assert scans and all("EqualTo(report,daily)" in s and "GreaterThanOrEqual(report_date,2026-03-02)" in s for s in scans)
