@@ -8,7 +8,7 @@ labels of least total cost are a minimum cut of that graph.
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import Counter, deque
 from html import unescape
 from typing import NamedTuple
 
@@ -31,6 +31,8 @@ SELF_CLOSING = {"p": "p", "li": "li", "dt": "dt", "dd": "dt", "tr": "tr", "td":
 #: What an element adds to the score of the blocks inside; above 0 is content.
 ELEMENTS = {"article": 4, "main": 3, "nav": -12, "footer": -12, "aside": -12, "form": -12, "menu": -12, "dialog": -12}
 HEADER_OUTSIDE_ARTICLE = -12
+#: Boilerplate wherever it stands; all other elements may also be wrapped around the main text.
+NEVER_WRAPS = {"nav", "footer", "aside", "menu", "dialog", "header"}
 #: Words in class, id and role that mark content or boilerplate.
 CONTENT_WORDS = {"article", "content", "entry", "main", "post", "story"}
 CONTENT_WORD = 2
@@ -47,9 +49,10 @@ SHORT_TEXT = 0.5
 NEXT_BLOCK, SAME_PARENT = 0.5, 1.0
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""", re.S)
-_NAMES = re.compile(r"""(?:^|\s)(class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s=/"'>]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>]++)))?""")
+_NAMES = ("class", "id", "role", "aria-label")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+_NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.I)
 
 
 class Block(NamedTuple):
@@ -63,31 +66,81 @@ class Block(NamedTuple):
 class _Open(NamedTuple):
     tag: str
     number: int
-    score: float
     silent: bool
     link: bool
     article: bool
 
 
-def _element_score(tag: str, attributes: str, inside_article: bool) -> float:
-    score = ELEMENTS.get(tag, 0)
+class _Element(NamedTuple):
+    tag: str
+    over: int
+    score: float
+    main: bool
+
+
+def _attributes(raw: str) -> dict[str, str]:
+    """Attribute values by lower-case name; the first of a name counts."""
+    found: dict[str, str] = {}
+    for name, a, b, c in _ATTRIBUTE.findall(raw):
+        found.setdefault(name.lower(), a or b or c)
+    return found
+
+
+def _hidden(attributes: dict[str, str]) -> bool:
+    return ("hidden" in attributes or attributes.get("aria-hidden", "").strip().lower() == "true"
+            or "style" in attributes and bool(_NOT_DISPLAYED.search(attributes["style"])))
+
+
+def _element(tag: str, over: int, attributes: dict[str, str], inside_article: bool) -> _Element:
+    """The element with what it adds to the score, and whether its markup says that it holds a main text."""
+    score, main = ELEMENTS.get(tag, 0), tag in ("article", "main")
     if tag == "header" and not inside_article:
         score += HEADER_OUTSIDE_ARTICLE
     if attributes and tag not in ("html", "body"):
-        names = " ".join(a or b or c for _, a, b, c in _NAMES.findall(attributes))
-        found = {w.lower() for w in _WORD.findall(names)}
-        if found & BOILERPLATE_WORDS and not (tag in ("article", "main", "h1") or inside_article and tag == "header"):
+        found = {w.lower() for name in _NAMES if name in attributes for w in _WORD.findall(attributes[name])}
+        boilerplate, content = not found.isdisjoint(BOILERPLATE_WORDS), not found.isdisjoint(CONTENT_WORDS)
+        if boilerplate and not (main or tag == "h1" or inside_article and tag == "header"):
             score += BOILERPLATE_WORD
-        elif found & CONTENT_WORDS:
+        elif content:
             score += CONTENT_WORD
-    return score
+        main = content or main and not boilerplate
+    return _Element(tag, over, score, main and score > 0)
+
+
+def _scores(elements: list[_Element], prose: dict[int, int]) -> list[float]:
+    """The score of each element with all those around it; ``prose`` has the words of long texts by element.
+
+    Forms and elements with a name like "has-sidebar" are boilerplate on one page and wrap everything on
+    another. So the largest text of the page is found first, and what is wrapped around it costs nothing.
+    """
+    place, barred, told, size = [0], [False], {0}, dict.fromkeys(range(len(elements)), 0)
+    for i, e in enumerate(elements[1:], 1):
+        outer = place[e.over]
+        starts = e.score < 0 or e.tag in ("article", "main") or e.main and not elements[outer].main
+        place.append(i if starts else outer)
+        barred.append(barred[e.over] or e.score < 0 and e.tag in NEVER_WRAPS)
+        if e.main:
+            told.add(place[i])
+        elif e.tag in ("h1", "nav"):
+            told.add(outer)
+    for i, words in prose.items():
+        size[place[i]] += words
+    largest = max((i for i in told if not barred[i]), key=lambda i: (size[i], -i))
+    wrappers, at = set(), largest if size[largest] else 0
+    while at:
+        wrappers.add(at)
+        at = elements[at].over
+    totals = [0.0]
+    for i, e in enumerate(elements[1:], 1):
+        totals.append(totals[e.over] + (max(0, e.score) if i in wrappers else e.score))
+    return totals
 
 
 def blocks(html: str) -> list[Block]:
     """The visible text blocks of a page in order, with character references decoded."""
-    found: list[Block] = []
-    root = _Open("", 0, 0.0, False, False, False)
-    stack, numbers = [root], 0
+    found: list[tuple[str, int, int, float]] = []
+    elements, prose = [_Element("", 0, 0.0, False)], Counter()
+    stack = [_Open("", 0, False, False, False)]
     parts: list[str] = []
     linked = at = 0
 
@@ -97,8 +150,11 @@ def blocks(html: str) -> list[Block]:
         if text:
             owner = next(e for e in reversed(stack) if e.tag not in INLINE)
             parent = stack[max(0, stack.index(owner) - 1)].number
-            score = owner.score + (LONG_TEXT if text.count(" ") >= LONG_TEXT_WORDS - 1 else SHORT_TEXT)
-            found.append(Block(text, parent, score + LINKS_ONLY * (2 * linked > len(text))))
+            n_words, links_only = text.count(" ") + 1, 2 * linked > len(text)
+            if n_words >= LONG_TEXT_WORDS and not links_only:
+                prose[owner.number] += n_words
+            score = LONG_TEXT if n_words >= LONG_TEXT_WORDS else SHORT_TEXT
+            found.append((text, parent, owner.number, score + LINKS_ONLY * links_only))
         parts.clear()
         linked = 0
 
@@ -136,16 +192,17 @@ def blocks(html: str) -> list[Block]:
                     break
                 if stack[i].tag not in INLINE and stack[i].tag not in SELF_CLOSING:
                     break
-        over, numbers = stack[-1], numbers + 1
-        silent = over.silent or tag in SILENT or bool(attributes and _HIDDEN.search(attributes))
-        stack.append(_Open(tag, numbers, over.score + _element_score(tag, attributes, over.article), silent,
-                           over.link or tag == "a", over.article or tag in ("article", "main")))
+        over, named = stack[-1], _attributes(attributes) if attributes else {}
+        silent = over.silent or tag in SILENT or _hidden(named)
+        stack.append(_Open(tag, len(elements), silent, over.link or tag == "a", over.article or tag in ("article", "main")))
+        elements.append(_element(tag, over.number, named, over.article))
         if tag in RAW:
             end = re.compile(f"</{tag}", re.I).search(html, at)
             at = end.start() if end else len(html)
     add(html[at:])
     end_block()
-    return found
+    scores = _scores(elements, prose)
+    return [Block(text, parent, scores[owner] + score) for text, parent, owner, score in found]
 
 
 def content_side(scores: list[float], edges: dict[tuple[int, int], float]) -> list[bool]:

@@ -119,3 +119,16 @@ def test_main_text_leaves_boilerplate_out():
     here<br>goes on<p>Second<div class="ad">Buy!</div></article><div id="comments"><p>I disagree</p></div><footer>(c)</footer>"""
     assert html_text.main_text(page) == "Title & more\n\nFirst text here goes on\n\nSecond"
     assert html_text.main_text("") == ""
+
+
+def test_main_text_is_found_inside_wrappers_named_like_boilerplate():
+    story, remark, teaser = (" ".join(f"{w}{i}" for i in range(n)) for w, n in (("story", 60), ("remark", 30), ("teaser", 20)))
+    others = f'<div class="related"><article><p>{teaser}</p></article></div>' * 5 + f'<div id="comments"><article class="comment-body"><p>{remark}</p></article></div>' * 5
+    article = f'<article aria-label="The hidden cost"><p>{story}</p><p>See <a title="a hidden gem" href="/x">this page</a></p></article>'
+    for page in (article, f'<div id="content"><p>{story}</p><p>See <a href="/x">this page</a></p></div>', f"<div><h1>{story}</h1><p>See this page</p></div>"):
+        for before, after in (("", ""), ('<form id="aspnetForm">', "</form>"), ('<div class="layout has-sidebar">', "</div>"),
+                              ('<form><div class="has-sidebar"><section>', "</section></div></form>")):
+            html = f"<nav><a href=/>Home</a></nav>{before}{page}{others}{after}<footer>(c)</footer>"
+            assert html_text.main_text(html) == f"{story}\n\nSee this page"
+    assert html_text.main_text(f'<div class="cookie-notice"><p>{story}</p></div>') == ""
+    assert html_text.main_text(f"<article><p hidden>{remark}</p><p aria-hidden='true'>x</p><p style='display: none'>y</p><p>{story}</p></article>") == story
