@@ -28,6 +28,14 @@ CONTEXT = {
 CONTEXT_CHARS = 40
 CONTEXT_SCORE = 0.2
 MIN_SCORE = 0.5
+#: Characters of a bank account number, by the country code it begins with.
+ACCOUNT_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}.items() for country in countries.split()}
 
 _LOCAL_PART = re.compile(r"[A-Za-z0-9._%+-]")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -35,7 +43,10 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9]){12,}+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
+_IBAN_START = re.compile(r"\b([A-Z]{2})[0-9]{2}")
+_IBAN_REST = {n: re.compile(rf"(?: ?[A-Z0-9]{{4}}){{{n // 4 - 1}}}" + (rf" ?[A-Z0-9]{{{n % 4}}}" if n % 4 else "") + r"\b")
+              for n in {*ACCOUNT_LENGTHS.values()}}
+_IBAN_REST_ELSEWHERE = re.compile(r"(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
 _NATIONAL_PHONE = re.compile(r"(?<![0-9+(])(?:\([0-9]{2,5}\)|0[0-9]{1,4})[ -][0-9]{3,4}[ -]?[0-9]{3,5}(?![0-9])")
 
 
@@ -67,6 +78,18 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(at + 1, end))
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """The country tells where an account ends, as capitals or numbers that follow look like more of it."""
+    end = 0
+    for m in _IBAN_START.finditer(text):
+        rest = _IBAN_REST.get(ACCOUNT_LENGTHS.get(m[1]), _IBAN_REST_ELSEWHERE).match(text, m.end())
+        if rest and m.start() >= end:
+            account = text[m.start() : rest.end()].replace(" ", "")
+            if 15 <= len(account) <= 34 and mod_97(account):
+                end = rest.end()
+                yield m.start(), end
+
+
 def _spans(text: str) -> Iterator[tuple[str, int, int, float]]:
     for start, end in _emails(text):
         yield "email", start, end, SCORES["email"]
@@ -85,10 +108,8 @@ def _spans(text: str) -> Iterator[tuple[str, int, int, float]]:
     for m in _NATIONAL_PHONE.finditer(text):
         if 9 <= len(_digits(m[0])) <= 15 and not any(a < m.end() and m.start() < b for a, b in phones):
             yield "phone", *m.span(), NATIONAL_PHONE_SCORE
-    for m in _IBAN.finditer(text):
-        account = m[0].replace(" ", "")
-        if 15 <= len(account) <= 34 and mod_97(account):
-            yield "iban", *m.span(), SCORES["iban"]
+    for start, end in _accounts(text):
+        yield "iban", start, end, SCORES["iban"]
 
 
 def _public(address: str) -> bool:

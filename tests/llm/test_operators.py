@@ -86,6 +86,17 @@ def test_personal_data_keeps_plain_spans_and_adds_confirmed_accounts():
     assert kinds == ["email", "ip", "card", "phone", "iban"]
 
 
+def test_bank_accounts_end_where_their_country_says():
+    # Invented account numbers that only have valid check digits.
+    accounts = ["ES91 2100 0418 4502 0005 1332", "AT61 1904 3002 3457 3201", "BE68 5390 0754 7034", "GB82 WEST 1234 5698 7654 32", "NO93 8601 1117 947"]
+    for account in accounts:
+        for written in (account, account.replace(" ", "")):
+            for after in ("", " BIC CAIXESBB", " 1234 5678", " A", ".", " " + accounts[0]):
+                found = [(start, end) for kind, start, end, *_ in personal_data.find(f"IBAN {written}{after}") if kind == "iban"]
+                assert found[0] == (5, 5 + len(written)) and len(found) == 1 + (accounts[0] in after)
+    assert not [s for s in personal_data.find("IBAN ES91 2100 0418 4502 0005 1333 BIC") if s[0] == "iban"]
+
+
 def test_leaks_are_found_cut_and_explained(spark, odd):
     item = prose(20, 25)
     benchmark = spark.createDataFrame([("a", item), ("b", "Two Words"), ("c", None), ("d", "!!")], "item_id string, text string")
