@@ -1,16 +1,16 @@
 """Toxicity scores from the nearest labelled examples, by exact TF-IDF cosine.
 
-Terms are words and word beginnings that separate the labels. The examples' weights lie in an inverted
-index in blocks; each block knows the largest weight of every term, which bounds the cosine of all its
-examples. Blocks are scored from the highest bound down, until no other block can hold a nearer one.
+Terms are all words of the examples and their beginnings. Their TF-IDF weights are raised for terms that stand
+more often in toxic examples, since topics would decide otherwise. Posting lists hold the rarer terms and a
+dense matrix the commonest ones; together they give the cosine with every example.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -23,120 +23,130 @@ from storelens.llm.texts import Shared, ship_package, with_result
 
 #: Labelled texts that the index is fitted on, chosen by a digest of their id.
 MAX_EXAMPLES = 15_000
-#: Terms kept, by how much more often they stand in toxic examples than chance explains.
-TERMS = 400
-MIN_EXAMPLES_OF_TERM = 8
-PREFIX_LENGTHS = range(4, 10)
+#: Beginnings of this length are terms too, so that other forms of a word are recognised.
+BEGINNING = 5
+#: Examples of average toxicity that each term starts with, so that a few chance hits say little.
+PRIOR_EXAMPLES = 5
 NEIGHBOURS = 25
-BLOCK = 64
-#: Every text has this weight on one shared term, so that a single hit in a text differs from many.
-SHARED_WEIGHT = 6.0
 #: Votes for the share of toxic examples that each score starts with.
 PRIOR_VOTES = 1.0
-KEPT_WORDS = 500_000
+#: Terms in the dense matrix, and texts multiplied with it at a time.
+COMMON, TOGETHER = 512, 64
+KEPT_WORDS = 200_000
 
 
 def terms_of(word: bytes) -> Iterator[bytes]:
-    """The word itself, marked by a space, and its beginnings."""
+    """The word itself, marked by a space, and its beginning."""
     yield word + b" "
-    for n in PREFIX_LENGTHS:
-        if len(word) >= n:
-            yield word[:n]
+    if len(word) >= BEGINNING:
+        yield word[:BEGINNING]
 
 
 class Model(NamedTuple):
-    """Terms with their weights, and the distinct example vectors with their votes."""
+    """Terms with their weights, and the examples: ids, labels, and their vectors one after the other."""
 
-    idf: dict[bytes, float]
-    vectors: list[tuple[tuple[int, float], ...]]
-    votes: list[tuple[int, int]]
+    terms: list[bytes]
+    weights: np.ndarray
+    share: float
+    ids: list[str]
+    toxic: np.ndarray
+    sizes: np.ndarray
+    found: np.ndarray
+    values: np.ndarray
 
 
 class Weights:
     """Turns a text into its normalised TF-IDF vector."""
 
-    def __init__(self, idf: dict[bytes, float]):
-        self.ids = {term: i for i, term in enumerate(idf, 1)}
-        self.idf = [0.0, *idf.values()]
+    def __init__(self, terms_and_weights: tuple[list[bytes], np.ndarray]):
+        terms, self.weights = terms_and_weights
+        self.ids = {term: i for i, term in enumerate(terms)}
         self.known: dict[bytes, tuple[int, ...]] = {}
 
-    def counts(self, text: str) -> Counter:
-        mine, known = words(text), self.known
+    def counts(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """The known terms of a text in order, and how often each occurs."""
+        mine, known = Counter(words(text)), self.known
         if len(known) > KEPT_WORDS:
             known.clear()
         for word in {*mine}.difference(known):
             known[word] = tuple(self.ids[t] for t in terms_of(word) if t in self.ids)
-        return Counter(i for found in filter(None, map(known.__getitem__, mine)) for i in found)
+        terms = [*map(known.__getitem__, mine)]
+        ids = np.fromiter(chain.from_iterable(terms), np.int64)
+        times = np.repeat(np.fromiter(mine.values(), np.int64), np.fromiter(map(len, terms), np.int64))
+        found, at = np.unique(ids, return_inverse=True)
+        return found, np.bincount(at, times, len(found))
 
-    def vector(self, text: str) -> tuple[tuple[int, float], ...]:
-        weights = {0: SHARED_WEIGHT} | {i: (1 + math.log(n)) * self.idf[i] for i, n in self.counts(text).items()}
-        norm = math.sqrt(sum(w * w for w in weights.values()))
-        return tuple(sorted((i, round(w / norm, 4)) for i, w in weights.items()))
+    def vector(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        found, times = self.counts(text)
+        values = (1 + np.log(times)) * self.weights[found]
+        return found, (values / (math.sqrt(values @ values) or 1)).astype(np.float32)
 
 
 class Index:
-    """Example vectors in blocks, with the largest weight of each term in each block."""
+    """All example vectors, by term."""
 
     def __init__(self, model: Model):
-        self.weights = Weights(model.idf)
-        # Examples with the same strongest terms share blocks, which keeps the bounds tight.
-        order = sorted(range(len(model.vectors)), key=lambda e: sorted(model.vectors[e], key=lambda x: -x[1])[:3])
-        self.votes = np.array([model.votes[e] for e in order], dtype=float).reshape(-1, 2)
-        self.prior = self.votes[:, 1].sum() / max(1, self.votes[:, 0].sum())
-        self.blocks = -(-len(order) // BLOCK)
-        self.matrix = np.zeros((len(self.weights.idf), self.blocks * BLOCK), np.float32)
-        for e, source in enumerate(order):
-            for term, weight in model.vectors[source]:
-                self.matrix[term, e] = weight
-        self.highest = self.matrix.reshape(len(self.weights.idf), self.blocks, BLOCK).max(axis=2)
-        self.scores: dict[tuple, float] = {}
-
-    def nearest(self, vector: tuple[tuple[int, float], ...]) -> list[tuple[float, int]]:
-        """(cosine, example) of the nearest examples, until they stand for NEIGHBOURS labelled texts."""
-        terms = [t for t, _ in vector]
-        weights = np.array([w for _, w in vector], np.float32)
-        bounds = weights @ self.highest[terms]
-        found: list[tuple[float, int]] = []
-        for block in np.argsort(-bounds):
-            if sum(self.votes[e, 0] for _, e in found) >= NEIGHBOURS and bounds[block] < found[-1][0]:
-                break
-            at = slice(block * BLOCK, min((block + 1) * BLOCK, len(self.votes)))
-            cosines = weights @ self.matrix[terms, at]
-            found = [*heapq.merge(found, sorted(zip(cosines.tolist(), range(at.start, at.stop)), reverse=True), reverse=True)]
-            enough = np.searchsorted(np.cumsum([self.votes[e, 0] for _, e in found]), NEIGHBOURS) + 1
-            found = found[:enough]
-        return found
-
-    def score(self, text: str) -> float:
-        """The share of toxic votes around the text; nearer examples weigh more."""
-        vector = self.weights.vector(text)
-        if vector not in self.scores:
-            if len(self.scores) > KEPT_WORDS:
-                self.scores.clear()
-            toxic, total = PRIOR_VOTES * self.prior, PRIOR_VOTES
-            for cosine, e in self.nearest(vector):
-                nearness = 1 / (0.05 + max(0.0, 1 - cosine))
-                n, bad = self.votes[e]
-                share = min(1.0, NEIGHBOURS / n)  # a vector that many examples share counts as one neighbourhood
-                total += nearness * n * share
-                toxic += nearness * bad * share
-            self.scores[vector] = toxic / total
-        return self.scores[vector]
+        self.weights, self.size = Weights((model.terms, model.weights)), len(model.ids)
+        self.share, self.toxic = model.share, model.toxic
+        order = np.argsort(model.found, kind="stable")
+        self.examples = np.repeat(np.arange(self.size), model.sizes)[order]
+        self.values = model.values[order]
+        self.lengths = np.bincount(model.found, minlength=len(model.terms))
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        common = np.argsort(-self.lengths, kind="stable")[:COMMON]
+        self.row = np.full(len(model.terms), -1)
+        self.row[common] = np.arange(len(common))
+        self.dense = np.zeros((COMMON, self.size), np.float32)
+        for row, term in enumerate(common):
+            at = slice(self.starts[term], self.starts[term] + self.lengths[term])
+            self.dense[row, self.examples[at]] = self.values[at]
+
+    def cosines(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """The cosine of each text with every example."""
+        for first in range(0, len(texts), TOGETHER):
+            vectors = [self.weights.vector(t) for t in texts[first : first + TOGETHER]]
+            common = np.zeros((TOGETHER, COMMON), np.float32)  # always of one shape, so that company changes no result
+            for i, (found, values) in enumerate(vectors):
+                rows = self.row[found]
+                common[i, rows[rows >= 0]] = values[rows >= 0]
+            for (found, values), sums in zip(vectors, common @ self.dense):
+                rare = self.row[found] < 0
+                found, values = found[rare], values[rare]
+                lengths = self.lengths[found]
+                at = np.arange(lengths.sum()) + np.repeat(self.starts[found] - np.cumsum(lengths) + lengths, lengths)
+                yield sums + np.bincount(self.examples[at], self.values[at] * np.repeat(values, lengths), self.size)
+
+    def nearest(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The NEIGHBOURS nearest examples of each text that share a term with it, and their cosines."""
+        for cosines in self.cosines(texts):
+            # Of equally near examples, the first ones count.
+            ranks = np.rint(cosines * 1e5).astype(np.int64) * self.size - np.arange(self.size)
+            best = np.argpartition(-ranks, NEIGHBOURS)[:NEIGHBOURS] if self.size > NEIGHBOURS else np.arange(self.size)
+            best = best[np.argsort(-ranks[best])]
+            near = np.round(cosines[best], 5)
+            yield best[near > 0], near[near > 0]
+
+    def scores(self, texts: list[str]) -> Iterator[float]:
+        """The share of toxic examples around each text; nearer examples weigh more."""
+        for examples, cosines in self.nearest(texts):
+            nearness = 1 / (0.05 + np.maximum(0, 1 - cosines))
+            toxic = PRIOR_VOTES * self.share + nearness @ self.toxic[examples]
+            yield float(toxic / (PRIOR_VOTES + nearness.sum()))
 
 
 def _term_counts(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    seen, toxic = Counter(), Counter()
     for batch in batches:
-        seen, toxic = Counter(), Counter()
         for text, label in zip(batch["text"], batch["toxic"], strict=True):
             terms = {t for word in {*words(text or "")} for t in terms_of(word)}
             seen.update(terms)
             if label:
                 toxic.update(terms)
-        yield pd.DataFrame({"term": [*seen], "n": [*seen.values()], "bad": [toxic[t] for t in seen]})
+    yield pd.DataFrame({"term": [*seen], "n": [*seen.values()], "bad": [toxic[t] for t in seen]})
 
 
 def fit(documents: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", toxic: str = "toxic") -> Model:
-    """Fit terms and examples on at most MAX_EXAMPLES labelled texts; term weights cover all documents.
+    """Fit on at most MAX_EXAMPLES labelled texts, with every term they hold; term weights cover all documents.
 
     Labels that are null, or have no document, are left out. Without any label, all scores are 0.
     """
@@ -145,44 +155,50 @@ def fit(documents: DataFrame, labels: DataFrame, text: str = "text", key: str =
     chosen = labels.where(F.col(toxic).isNotNull() & F.col(key).isNotNull()).groupBy(F.col(key).alias("_key")).agg(F.max(toxic).cast("int").alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("_key"), "_key").limit(MAX_EXAMPLES)
     texts = documents.select(F.col(key).alias("_key"), F.col(text).cast("string").alias("text"))
-    examples = texts.join(F.broadcast(chosen), "_key").select("text", "toxic")
+    examples = texts.join(F.broadcast(chosen), "_key").select(F.col("_key").cast("string").alias("id"), "text", "toxic")
 
-    counts = examples.mapInPandas(_term_counts, "term binary, n long, bad long").groupBy("term").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     size = examples.agg(F.count("*").alias("n"), F.sum("toxic").alias("bad")).first()
     share = (size["bad"] or 0) / max(1, size["n"])
     if not 0 < share < 1:
-        return Model({}, [()], [(1, round(share))])
-    surplus = (F.col("bad") - F.col("n") * share) / F.sqrt("n")
-    best = counts.where(F.col("n") >= MIN_EXAMPLES_OF_TERM).orderBy(-surplus, "term").limit(TERMS)
-    terms = [bytes(r["term"]) for r in best.collect()]
-
-    plain = Shared(spark, dict.fromkeys(terms, 1.0), Weights)
+        none = np.zeros(0, np.int64)
+        return Model([], np.zeros(0), share, [], none, none, none, np.zeros(0, np.float32))
+    counts = examples.select("text", "toxic").mapInPandas(_term_counts, "term binary, n long, bad long")
+    counts = counts.groupBy("term").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")).toArrow().sort_by("term")
+    terms, n, bad = counts["term"].to_pylist(), counts["n"].to_numpy(), counts["bad"].to_numpy()
+    plain = Shared(spark, (terms, np.ones(len(terms))), Weights)
 
     def frequencies(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found, n = Counter(), 0
+        total, seen = 0, np.zeros(len(plain.get().weights), np.int64)
         for batch in batches:
-            n += len(batch)
+            total += len(batch)
             for t in batch["text"]:
-                found.update(plain.get().counts(t or "").keys())
-        yield pd.DataFrame({"term": [0, *found], "n": [n, *found.values()]})
-
-    rows = texts.select("text").mapInPandas(frequencies, "term int, n long").groupBy("term").agg(F.sum("n").alias("n")).collect()
-    seen = {r["term"]: r["n"] for r in rows}
-    idf = {t: math.log((1 + seen[0]) / (1 + seen.get(i, 0))) for i, t in enumerate(terms, 1)}
-    weights = Shared(spark, idf, Weights)
+                seen[plain.get().counts(t or "")[0]] += 1
+        some = np.flatnonzero(seen)
+        yield pd.DataFrame({"term": [-1, *some], "n": [total, *seen[some]]})
+
+    rows = texts.select("text").mapInPandas(frequencies, "term int, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    seen = np.zeros(len(terms) + 1)
+    seen[rows["term"].to_numpy()] = rows["n"].to_numpy()  # the last place, -1, has the number of documents
+    leaning = (bad + PRIOR_EXAMPLES * share) / (n + PRIOR_EXAMPLES) / share
+    idf = np.log((2 + seen[-1]) / (1 + seen[:-1]))
+    fitted = idf * leaning**2
+    weights = Shared(spark, (terms, fitted), Weights)
 
     def vectors(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [weights.get().vector(t or "") for t in batch["text"]]
-            yield pd.DataFrame({"terms": [[i for i, _ in v] for v in found], "weights": [[w for _, w in v] for v in found], "toxic": batch["toxic"]})
+            yield pd.DataFrame({"id": batch["id"], "toxic": batch["toxic"], "found": [f.astype(np.int32).tobytes() for f, _ in found],
+                                "values": [v.tobytes() for _, v in found]})
 
-    distinct = examples.mapInPandas(vectors, "terms array<int>, weights array<double>, toxic int").groupBy("terms", "weights").agg(
-        F.count("*").alias("n"), F.sum("toxic").alias("bad")).collect()
-    return Model(idf, [tuple(zip(r["terms"], r["weights"], strict=True)) for r in distinct], [(r["n"], r["bad"]) for r in distinct])
+    rows = examples.mapInPandas(vectors, "id string, toxic int, found binary, values binary").toArrow()
+    rows = rows.sort_by([(name, "ascending") for name in ("id", "toxic", "found", "values")])
+    found = rows["found"].to_pylist()
+    return Model(terms, fitted, share, rows["id"].to_pylist(), rows["toxic"].to_numpy(), np.array([len(f) // 4 for f in found]),
+                 np.frombuffer(b"".join(found), np.int32), np.frombuffer(b"".join(rows["values"].to_pylist()), np.float32))
 
 
 def score(documents: DataFrame, model: Model, text: str = "text", out: str = "toxicity") -> DataFrame:
     """Add ``out`` (0 to 1) to every row, from its whole text alone; a null text counts as an empty one."""
     index = Shared(documents.sparkSession, model, Index)
-    scored = with_result(documents, out, text, "score double", lambda texts: ((index.get().score(t),) for t in texts))
+    scored = with_result(documents, out, text, "score double", lambda texts: ((s,) for s in index.get().scores(texts)))
     return scored.withColumn(out, F.col(f"{out}.score"))

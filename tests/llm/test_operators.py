@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from storelens.llm import decontamination, html_text, personal_data, quality, repeated_strings, sharding, similar_texts, url_filter
+from storelens.llm import decontamination, html_text, personal_data, quality, repeated_strings, sharding, similar_texts, toxicity, url_filter
 from storelens.llm.fingerprints import word_sets
 
 WORDS = [f"word{i}" for i in range(400)]
@@ -97,6 +97,20 @@ def test_bank_accounts_end_where_their_country_says():
     assert not [s for s in personal_data.find("IBAN ES91 2100 0418 4502 0005 1333 BIC") if s[0] == "iban"]
 
 
+def test_every_term_of_the_examples_counts_for_toxicity(spark):
+    rng = random.Random(4)
+    insults = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=10)) for _ in range(120)]  # made-up words
+    rows = [(i, f"{prose(i, 20)} {insults[i % 120]} {prose(-i, 20)}" if i < 960 else prose(i, 40), int(i < 960)) for i in range(3000)]
+    examples = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(examples.drop("toxic"), examples.drop("text"))
+    new = [(i, f"{prose(5000 + i, 30)} {word}") for i, word in enumerate(insults)] + [(-1 - i, prose(6000 + i, 30)) for i in range(50)] + [(500, None)]
+    scores = {r["doc_id"]: r["toxicity"] for r in toxicity.score(spark.createDataFrame(new, "doc_id long, text string"), model).collect()}
+    assert min(scores[i] for i in range(120)) > 0.5 > max(scores[-1 - i] for i in range(50))
+    assert scores[500] == pytest.approx(0.32)
+    unlabelled = toxicity.fit(examples, examples.limit(0))
+    assert {r["toxicity"] for r in toxicity.score(examples.limit(3), unlabelled).collect()} == {0.0}
+
+
 def test_leaks_are_found_cut_and_explained(spark, odd):
     item = prose(20, 25)
     benchmark = spark.createDataFrame([("a", item), ("b", "Two Words"), ("c", None), ("d", "!!")], "item_id string, text string")
