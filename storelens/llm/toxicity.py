@@ -87,7 +87,7 @@ class Index:
 
     def __init__(self, model: Model):
         self.weights, self.size = Weights((model.terms, model.weights)), len(model.ids)
-        self.share, self.toxic = model.share, model.toxic
+        self.share, self.names, self.toxic = model.share, model.ids, model.toxic
         order = np.argsort(model.found, kind="stable")
         self.examples = np.repeat(np.arange(self.size), model.sizes)[order]
         self.values = model.values[order]
@@ -126,12 +126,11 @@ class Index:
             near = np.round(cosines[best], 5)
             yield best[near > 0], near[near > 0]
 
-    def scores(self, texts: list[str]) -> Iterator[float]:
-        """The share of toxic examples around each text; nearer examples weigh more."""
-        for examples, cosines in self.nearest(texts):
-            nearness = 1 / (0.05 + np.maximum(0, 1 - cosines))
-            toxic = PRIOR_VOTES * self.share + nearness @ self.toxic[examples]
-            yield float(toxic / (PRIOR_VOTES + nearness.sum()))
+    def score(self, examples: np.ndarray, cosines: np.ndarray) -> float:
+        """The share of toxic examples among the nearest; nearer examples weigh more."""
+        nearness = 1 / (0.05 + np.maximum(0, 1 - cosines))
+        toxic = PRIOR_VOTES * self.share + nearness @ self.toxic[examples]
+        return float(toxic / (PRIOR_VOTES + nearness.sum()))
 
 
 def _term_counts(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -197,8 +196,22 @@ def fit(documents: DataFrame, labels: DataFrame, text: str = "text", key: str =
                  np.frombuffer(b"".join(found), np.int32), np.frombuffer(b"".join(rows["values"].to_pylist()), np.float32))
 
 
-def score(documents: DataFrame, model: Model, text: str = "text", out: str = "toxicity") -> DataFrame:
-    """Add ``out`` (0 to 1) to every row, from its whole text alone; a null text counts as an empty one."""
+def score(documents: DataFrame, model: Model, text: str = "text", out: str = "toxicity", evidence: str | None = None) -> DataFrame:
+    """Add ``out`` (0 to 1) to every row, from its whole text alone; a null text counts as an empty one.
+
+    With a name for ``evidence``, an array of that name has the examples that decided the score, nearest
+    first: structs of ``id``, ``cosine`` and ``toxic``.
+    """
     index = Shared(documents.sparkSession, model, Index)
-    scored = with_result(documents, out, text, "score double", lambda texts: ((s,) for s in index.get().scores(texts)))
+
+    def work(texts):
+        found = index.get()
+        for examples, cosines in found.nearest(texts):
+            told = [{"id": found.names[e], "cosine": float(c), "toxic": bool(found.toxic[e])} for e, c in zip(examples, cosines)] if evidence else None
+            yield (found.score(examples, cosines), told)[: 2 if evidence else 1]
+
+    schema = "score double" + ", examples array<struct<id:string,cosine:double,toxic:boolean>>" * bool(evidence)
+    scored = with_result(documents, out, text, schema, work)
+    if evidence:
+        scored = scored.withColumn(evidence, F.col(f"{out}.examples"))
     return scored.withColumn(out, F.col(f"{out}.score"))

@@ -107,6 +107,9 @@ def test_every_term_of_the_examples_counts_for_toxicity(spark):
     scores = {r["doc_id"]: r["toxicity"] for r in toxicity.score(spark.createDataFrame(new, "doc_id long, text string"), model).collect()}
     assert min(scores[i] for i in range(120)) > 0.5 > max(scores[-1 - i] for i in range(50))
     assert scores[500] == pytest.approx(0.32)
+    told = toxicity.score(examples.where("doc_id = 7"), model, evidence="nearest").first()["nearest"]
+    assert (told[0]["id"], told[0]["cosine"], told[0]["toxic"]) == ("7", pytest.approx(1, abs=1e-4), True)
+    assert [e["cosine"] for e in told] == sorted((e["cosine"] for e in told), reverse=True)
     unlabelled = toxicity.fit(examples, examples.limit(0))
     assert {r["toxicity"] for r in toxicity.score(examples.limit(3), unlabelled).collect()} == {0.0}
 
