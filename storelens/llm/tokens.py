@@ -9,11 +9,12 @@ from collections.abc import Iterator
 from hashlib import sha256
 
 import numpy as np
+import pandas as pd
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storelens.llm.texts import Shared, with_result
+from storelens.llm.texts import Shared, ship_package, with_result
 
 #: How byte-level tokenizers split a text into words before merging.
 WORDS = regex.compile(
@@ -192,6 +193,19 @@ def encode(documents: DataFrame, tokenizer_file: str, text: str = "text", out: s
     return with_result(documents, out, text, "ids array<int>", work).withColumn(out, F.col(f"{out}.ids"))
 
 
+def decode(documents: DataFrame, tokenizer_file: str, ids: str = "token_ids", out: str = "text") -> DataFrame:
+    """Add ``out``, the text of each array of token ids; a column of that name is replaced, and null stays null."""
+    shared = _shared(documents, tokenizer_file)
+    ship_package(documents.sparkSession)
+
+    @F.pandas_udf("string")
+    def run(rows: pd.Series) -> pd.Series:
+        codec = shared.get()
+        return pd.Series([None if row is None else codec.decode(row) for row in rows], dtype=object)
+
+    return documents.withColumn(out, run(F.col(ids).cast("array<int>")))
+
+
 def round_trip(documents: DataFrame, tokenizer_file: str, text: str = "text", out: str = "tokens") -> DataFrame:
     """Encode each text, decode the ids again, and add struct ``out`` with digests of both.
 
