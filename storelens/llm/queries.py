@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm import decontamination, html_text, personal_data, quality, repeated_strings, sharding, similar_texts, tokens, toxicity, url_filter
+from storelens.llm import decontamination, exact_copies, html_text, personal_data, quality, repeated_strings, sharding, similar_texts, tokens, toxicity, url_filter
 from storelens.llm.texts import read
 
 
@@ -109,3 +109,10 @@ def remove_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
         return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
     return found.select("doc_id", told("text", "repeats").alias("told")).select("doc_id", "told.*")
+
+
+def find_exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of identical texts that every document belongs to; the newest one, with the largest id, stays."""
+    found = exact_copies.find_copies(read(spark, tables_dir, "documents"), greatest=True)
+    return found.select("row.doc_id", F.col("keep").alias("keep_id"), F.col("size").alias("group_size"), "kept",
+                        F.lower(F.hex("digest")).alias("text_sha256"))
