@@ -7,6 +7,7 @@ counts and digests by which two runs can be compared.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable, Iterator
 from hashlib import sha256
 
 import numpy as np
@@ -14,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm import decontamination, exact_copies, html_text, personal_data, quality, repeated_strings, sharding, similar_texts, tokens, toxicity, url_filter
+from storelens.llm import decontamination, exact_copies, html_text, personal_data, prefix_tree, quality, repeated_strings, sharding, similar_texts, tokens, toxicity, url_filter
 from storelens.llm.texts import read
 
 
@@ -116,3 +117,32 @@ def find_exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = exact_copies.find_copies(read(spark, tables_dir, "documents"), greatest=True)
     return found.select("row.doc_id", F.col("keep").alias("keep_id"), F.col("size").alias("group_size"), "kept",
                         F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def describe_beginnings(turns: DataFrame) -> DataFrame:
+    """The tree of common conversation beginnings over a table of turns, with a digest of the conversations that end at each node.
+
+    The digest is SHA-256 of their ids in ascending order. It reads the ids of one node one after the other.
+    """
+    conversations = prefix_tree.paths(turns).checkpoint()
+    nodes = prefix_tree.build(conversations)
+
+    def digests(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        name = digest = None
+        for batch in batches:
+            for node, ids in batch.groupby("name", sort=False)["conv_id"]:
+                told = ",".join(map(str, ids)).encode()
+                if node == name:
+                    digest.update(b"," + told)
+                    continue
+                if digest:
+                    yield pd.DataFrame({"name": [name], "ends_sha256": [digest.hexdigest()]})
+                name, digest = node, sha256(told)
+        if digest:
+            yield pd.DataFrame({"name": [name], "ends_sha256": [digest.hexdigest()]})
+
+    ends = prefix_tree.name_ends(conversations).repartition("name").sortWithinPartitions("name", "conv_id")
+    ends = ends.mapInPandas(digests, "name binary, ends_sha256 string")
+    return nodes.join(ends, "name", "left").select(
+        "conv_id", F.col("depth").cast("long").alias("depth"), "parent_conv_id", "n_convs", "n_children", "n_leaves",
+        F.col("saved").alias("saved_tokens"), F.coalesce("ends_sha256", F.sha2(F.lit(b""), 256)).alias("ends_sha256"))
