@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm import decontamination, exact_copies, html_text, personal_data, prefix_tree, quality, repeated_strings, sharding, similar_texts, tokens, toxicity, url_filter
+from storelens.llm import chat_repair, decontamination, exact_copies, html_text, personal_data, prefix_tree, quality, repeated_strings, sharding, similar_texts, tokens, toxicity, url_filter
 from storelens.llm.texts import read
 
 
@@ -130,19 +130,24 @@ def describe_beginnings(turns: DataFrame) -> DataFrame:
     def digests(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         name = digest = None
         for batch in batches:
-            for node, ids in batch.groupby("name", sort=False)["conv_id"]:
-                told = ",".join(map(str, ids)).encode()
+            done = []
+            for node, conv_id in zip(batch["name"], batch["conv_id"], strict=True):
                 if node == name:
-                    digest.update(b"," + told)
-                    continue
-                if digest:
-                    yield pd.DataFrame({"name": [name], "ends_sha256": [digest.hexdigest()]})
-                name, digest = node, sha256(told)
-        if digest:
-            yield pd.DataFrame({"name": [name], "ends_sha256": [digest.hexdigest()]})
+                    digest.update(f",{conv_id}".encode())
+                else:
+                    done.append((name, digest and digest.hexdigest()))
+                    name, digest = node, sha256(str(conv_id).encode())
+            yield pd.DataFrame([d for d in done if d[1]], columns=["name", "ends_sha256"])
+        yield pd.DataFrame([(name, digest.hexdigest())] if digest else [], columns=["name", "ends_sha256"])
 
     ends = prefix_tree.name_ends(conversations).repartition("name").sortWithinPartitions("name", "conv_id")
     ends = ends.mapInPandas(digests, "name binary, ends_sha256 string")
     return nodes.join(ends, "name", "left").select(
         "conv_id", F.col("depth").cast("long").alias("depth"), "parent_conv_id", "n_convs", "n_children", "n_leaves",
         F.col("saved").alias("saved_tokens"), F.coalesce("ends_sha256", F.sha2(F.lit(b""), 256)).alias("ends_sha256"))
+
+
+def repair_conversations(turns: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of every conversation in a table of turns, with a digest of the repaired turns."""
+    told = F.array_join(F.transform("repaired", lambda t: F.concat(t["role"], F.lit(":"), t["text"])), "\n")
+    return chat_repair.repair(turns).withColumn("repaired_sha256", F.sha2(told.cast("binary"), 256)).drop("repaired")
