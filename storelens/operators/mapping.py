@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.expressions import blank_to, local_date, path_key, product_path
@@ -109,9 +109,10 @@ def audit_catalog_syncs(pages: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     r = pages.select(
         "sync_id", "brand", "fetched_at", "fetch_id", "http_status", "link",
         F.when(F.col("http_status") == 200, F.greatest(F.coalesce(n_products, F.lit(0)), F.lit(0))).alias("n"),
+        F.greatest(F.coalesce(F.when(F.col("body").rlike(r"^\s*\{"), F.size(objs)), F.lit(0)), F.lit(0)).alias("listed"),
     )
     failed = (F.col("http_status") != 200) & (F.col("http_status") != 429)
-    has_next = F.coalesce(F.col("link").rlike(r'rel="?next"?'), F.lit(False))
+    has_next = F.coalesce(F.col("link").rlike(r'(?i)[;\s]rel=("next"|next(?=\s*([;,]|$)))'), F.lit(False))
     agg = r.groupBy("sync_id").agg(
         F.min("brand").alias("brand"),
         F.min("fetched_at").alias("started_at"),
@@ -119,12 +120,12 @@ def audit_catalog_syncs(pages: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
         F.count_if(F.col("http_status") == 429).alias("throttled"),
         F.min(F.when(failed, F.struct("fetched_at", "fetch_id", "http_status"))).alias("_fail"),
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("products"),
-        F.max(F.struct("fetched_at", "fetch_id", "http_status", F.col("n"), has_next.alias("next"))).alias("_last"),
+        F.max(F.struct("fetched_at", "fetch_id", "http_status", "listed", has_next.alias("next"))).alias("_last"),
     )
     complete = (
         F.col("_fail").isNull()
         & (F.col("_last.http_status") == 200)
-        & ((F.coalesce(F.col("_last.n"), F.lit(0)) == 0) | ~F.col("_last.next"))
+        & ((F.col("_last.listed") == 0) | ~F.col("_last.next"))
     )
     return agg.select(
         "sync_id",
@@ -232,3 +233,22 @@ def upsert_job_state(state: DataFrame, updates: DataFrame) -> DataFrame:
     """Set state keys: an update replaces the stored value of its (brand, key_name)."""
     kept = state.join(updates.select("brand", "key_name"), ["brand", "key_name"], "left_anti")
     return kept.unionByName(updates.select("brand", "key_name", "key_value"))
+
+
+def product_history(products: DataFrame, audit: DataFrame) -> DataFrame:
+    """From when to when each product had which handle, title, status and type, by the complete syncs of its brand.
+
+    A period is an unbroken run of syncs that list the product in the same state. A sync that does not list the product ends its period.
+    """
+    state = ["handle", "title", "status", "product_type"]
+    in_order = Window.partitionBy("brand").orderBy("started_at", "sync_id")
+    syncs = audit.where("complete").select(
+        "brand", "sync_id", "started_at", F.row_number().over(in_order).alias("_n"), F.lead("started_at").over(in_order).alias("_next"))
+    listed = products.where(F.col("product_id").isNotNull()).groupBy("brand", "sync_id", F.col("product_id").cast("string").alias("product_id")).agg(
+        F.max(F.struct("fetched_at", "fetch_id", "position", *[blank_to(c).alias(c) for c in state])).alias("_last"))
+    rows = listed.join(syncs, ["brand", "sync_id"]).select("brand", "product_id", "sync_id", "started_at", "_n", "_next", *[f"_last.{c}" for c in state])
+    run = F.col("_n") - F.row_number().over(Window.partitionBy("brand", "product_id", *state).orderBy("_n"))
+    periods = rows.withColumn("_run", run).groupBy("brand", "product_id", *state, "_run").agg(
+        F.min(F.struct("_n", "sync_id", "started_at")).alias("_first"), F.max(F.struct("_n", "_next")).alias("_end"))
+    return periods.select("brand", "product_id", F.col("_first.sync_id").alias("first_sync_id"), F.col("_first.started_at").alias("valid_from"),
+                          F.col("_end._next").alias("valid_to"), *state)

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.functions.expressions import local_date, path_key, rate
-from storelens.operators.brands import keep_brands
-from storelens.operators.sessions import COUNTED_CLASSES
+from storelens.functions.expressions import local_date, local_micros, path_key, rate
+from storelens.operators.brands import brand_day_grid, keep_brands
+from storelens.operators.sessions import COUNTED_CLASSES, countable
 from storelens.session import DEFAULT_TZ
 
 
@@ -198,3 +198,67 @@ def brand_hourly_kpis(summary: DataFrame, lines: DataFrame) -> DataFrame:
         rate("number_of_atc_sessions", "number_of_sessions", 100).alias("add_to_cart_pct"),
         rate(orders, "number_of_sessions", 100).alias("conversion_pct"),
     )
+
+
+def traffic_outages(summary: DataFrame) -> DataFrame:
+    """Unbroken runs of hours without a session, per brand, with the sessions usual at these hours of the day.
+
+    Hours follow one another across midnight. Within a run, the hour's number less its rank among the empty hours stays the same.
+    """
+    usual = traffic_hour_profile(summary).select("brand", "hour", "avg_sessions")
+    number = F.unix_date("date") * 24 + F.col("hour")
+    empty = summary.where(F.col("number_of_sessions") == 0).withColumn("_n", number)
+    run = F.col("_n") - F.row_number().over(Window.partitionBy("brand").orderBy("_n"))
+    at = F.struct("date", "hour")
+    return (
+        empty.withColumn("_run", run).join(usual, ["brand", "hour"]).groupBy("brand", "_run")
+        .agg(F.min(at).alias("s"), F.max(at).alias("e"), F.count(F.lit(1)).alias("hours"), F.sum("avg_sessions").alias("expected_sessions"))
+        .select("brand", F.col("s.date").alias("start_date"), F.col("s.hour").alias("start_hour"),
+                F.col("e.date").alias("end_date"), F.col("e.hour").alias("end_hour"), "hours", "expected_sessions")
+    )
+
+
+def published_vs_final_daily(sessions: DataFrame, lines: DataFrame, brands: DataFrame, start: str, end: str,
+                             tz: str = DEFAULT_TZ, last_run_hour: int = 23) -> DataFrame:
+    """Sessions and orders that each day's last scheduled refresh could see, against the final numbers.
+
+    The refresh of a day that runs at ``last_run_hour`` local time sees records that started before that moment and have
+    arrived by then. One pass over the sessions finds when each was first visible; the same goes for the orders.
+    """
+    cutoff = (F.unix_date("date") * 24 + last_run_hour) * F.lit(3_600_000_000)
+    visible = F.min(F.greatest(F.col("started_at") + F.expr("INTERVAL 0.000001 SECOND"), F.col("received_at")))
+    first = countable(sessions, brands).repartition("session_id").groupBy("session_id").agg(
+        F.min(F.struct("received_at", "brand", "started_at")).alias("_r"), visible.alias("_seen"))
+    counted = first.select(F.col("_r.brand").alias("brand"), local_date("_r.started_at", tz).alias("date"), local_micros("_seen", tz).alias("_seen"))
+    by_day = counted.groupBy("brand", "date").agg(
+        F.count_if(F.col("_seen") <= cutoff).alias("published_sessions"), F.count(F.lit(1)).alias("final_sessions"))
+    placed = lines.where(F.col("order_id").isNotNull() & F.col("created_dt").isNotNull())
+    orders = placed.groupBy("brand", F.col("created_dt").alias("date"), "order_id").agg(F.min("exported_at").alias("_seen"))
+    sold = orders.groupBy("brand", "date").agg(
+        F.count_if(local_micros("_seen", tz) <= cutoff).alias("published_orders"), F.count(F.lit(1)).alias("final_orders"))
+    return brand_day_grid(brands, start, end).join(by_day, ["brand", "date"], "left").join(sold, ["brand", "date"], "left").select(
+        "brand", "date", *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
+                           for c in ("published_sessions", "final_sessions", "published_orders", "final_orders")])
+
+
+def product_hourly_vs_report(traffic: DataFrame, reported: DataFrame, runs: DataFrame, grid: DataFrame) -> DataFrame:
+    """Per brand-day, product traffic counted from sessions against product traffic taken from hourly report pages.
+
+    ``runs`` has the brand-days whose report arrived completely; for the others the report's columns are null.
+    """
+    keys = ["brand", "date", "hour", "product_id"]
+    theirs = reported.select(*keys, F.col("sessions").alias("_s"), F.col("sessions_with_cart_additions").alias("_c"))
+    ours, there = F.coalesce("sessions", F.lit(0)) > 0, F.coalesce("_s", F.lit(0)) > 0
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("long")
+    days = traffic.join(theirs, keys, "full_outer").groupBy("brand", "date").agg(
+        total("sessions").alias("sessions"), total("sessions_with_cart_additions").alias("cart_sessions"),
+        total("_s").alias("report_sessions"), total("_c").alias("report_cart_sessions"),
+        F.count_if(ours & ~there).alias("missing_in_report"), F.count_if(there & ~ours).alias("extra_in_report"))
+    joined = grid.join(days, ["brand", "date"], "left").join(
+        runs.select("brand", "date", F.lit(True).alias("_has")), ["brand", "date"], "left").na.fill(0)
+    has = F.coalesce("_has", F.lit(False))
+    told = {c: F.when(has, F.col(c)) for c in ("report_sessions", "report_cart_sessions", "missing_in_report", "extra_in_report")}
+    return joined.select("brand", "date", has.alias("has_report"), "sessions", "cart_sessions", told["report_sessions"].alias("report_sessions"),
+                         told["report_cart_sessions"].alias("report_cart_sessions"),
+                         F.when(has, F.col("sessions") - F.col("report_sessions")).alias("session_gap"),
+                         told["missing_in_report"].alias("missing_in_report"), told["extra_in_report"].alias("extra_in_report"))

@@ -78,3 +78,24 @@ def daily_sales_totals(lines: DataFrame) -> DataFrame:
             .alias("net_sales"),
         )
     )
+
+
+def bought_together(lines: DataFrame) -> DataFrame:
+    """Pairs of products that an order holds together, and how much more often than by chance (``lift`` above 1).
+
+    Each order is reduced to its distinct products before pairs are formed, so repeated lines change nothing.
+    """
+    named = lines.where((F.col("order_id") != F.lit("")) & (F.col("product_id") != F.lit("")))
+    baskets = named.groupBy("brand", "order_id").agg(F.array_sort(F.collect_set("product_id")).alias("p"))
+    held = baskets.select("brand", F.explode("p").alias("product")).groupBy("brand", "product").agg(F.count(F.lit(1)).alias("n"))
+    total = baskets.groupBy("brand").agg(F.count(F.lit(1)).alias("_all"))
+    first = baskets.where(F.size("p") > 1).select("brand", "p", F.posexplode("p").alias("i", "product_a"))
+    pairs = first.select("brand", "product_a", F.explode(F.slice("p", F.col("i") + 2, F.size("p"))).alias("product_b"))
+    return (
+        pairs.groupBy("brand", "product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
+        .join(held.select("brand", F.col("product").alias("product_a"), F.col("n").alias("orders_a")), ["brand", "product_a"])
+        .join(held.select("brand", F.col("product").alias("product_b"), F.col("n").alias("orders_b")), ["brand", "product_b"])
+        .join(total, "brand")
+        .select("brand", "product_a", "product_b", "orders", "orders_a", "orders_b",
+                (F.col("orders") * F.col("_all") / (F.col("orders_a").cast("double") * F.col("orders_b"))).alias("lift"))
+    )

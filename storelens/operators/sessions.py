@@ -160,7 +160,7 @@ def top_sessions(snapshot: DataFrame, page_size: int = 1000, offset: int = 0) ->
     )
 
 
-def report_facts(rows: DataFrame, chosen: DataFrame, with_hour: bool) -> DataFrame:
+def report_facts(rows: DataFrame, chosen: DataFrame, with_hour: bool, with_type: bool = False) -> DataFrame:
     """Kept report rows as snapshot (or hourly detail) facts: blanks folded, counts as longs, product attached.
 
     Rows are not merged; each keeps its (fetch_id, row_index) identity.
@@ -174,10 +174,10 @@ def report_facts(rows: DataFrame, chosen: DataFrame, with_hour: bool) -> DataFra
         count_from_text("sessions").alias("sessions"),
         count_from_text("sessions_with_cart_additions").alias("sessions_with_cart_additions"),
     )
-    out = attach_products(facts, chosen)
+    out = attach_products(facts, chosen, with_type)
     return out.select(
         "fetch_id", "row_index", "brand", "date", *(["hour"] if with_hour else []), *DIMENSIONS,
-        "product_id", "product_title", "sessions", "sessions_with_cart_additions",
+        "product_id", "product_title", *(["product_type"] if with_type else []), "sessions", "sessions_with_cart_additions",
     )
 
 

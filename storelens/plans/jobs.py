@@ -3,15 +3,14 @@
 A job composes the operators for the whole brand and date scope into one plan
 per output table and stores it with brand-day partition replacement, so every
 run is idempotent: a rerun on the same inputs leaves every table unchanged.
-Long backfills can be cut into chunks of days; each finished chunk is recorded,
-and a restarted job with the same parameters resumes at the first chunk not yet
-replaced.
+Every stored brand-day is recorded, so a job that was stopped and is started again
+with the same parameters rebuilds only the brand-days that are missing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +25,7 @@ from storelens.operators import orders as O
 from storelens.operators import products as P
 from storelens.operators import sessions as S
 from storelens.plans.model import StoreModel
+from storelens.plans.progress import Progress
 from storelens.session import DEFAULT_TZ, scratch_dir
 from storelens.sources.sinks import Warehouse
 
@@ -34,17 +34,14 @@ JOB_STATE = schemas.make_schema(
     ("key_name", schemas.T.StringType(), False),
     ("key_value", schemas.T.StringType(), True),
 )
-PROGRESS = schemas.make_schema(
-    ("run_key", schemas.T.StringType(), False),
-    ("chunk_start", schemas.T.DateType(), True),
-    ("chunk_end", schemas.T.DateType(), True),
-)
-LINE_REJECTS = schemas.make_schema(
-    ("line_id", schemas.T.LongType(), False),
-    ("brand", schemas.T.StringType(), False),
-    ("reason", schemas.T.StringType(), False),
-)
 RESULT_COLUMNS = ["brand", "date", "output", "rows_written"]
+DAILY_OUTPUTS = ["sessions_daily", "type_daily", "path_daily", "campaign_daily", "hourly_summary"]
+HOURLY_OUTPUTS = ["sessions_hourly", "product_hourly"]
+#: Days that a job builds and stores at a time: a quarter. A stop loses the one table of these days that is in work.
+BATCH_DAYS = 92
+#: Text columns that older stored tables lack, with the value that their rows get.
+ADDED_COLUMNS = {"sessions_daily": {"product_id": None, "product_title": None}, "type_daily": {"product_type": "Unknown"}}
+SYNC_DAY = "last_product_sync_date"
 
 
 class StoreJobs:
@@ -79,21 +76,22 @@ class StoreJobs:
         return v if v is not None else self.spark.createDataFrame([], JOB_STATE)
 
     def refresh_mapping(self, today: str) -> DataFrame:
-        """Apply all landed catalog pages to the stored mapping and record completed syncs.
+        """Sync the catalogs of brands that no sync completed for today, and record the syncs that completed.
 
-        Every landed response stands for a sync made so far. All pages are applied again
-        in fetch order, so one that lands late takes its place among the others, and the
-        stored mapping always equals the upsert of all landed pages. Only syncs that
-        completed are recorded in the job state. ``last_stale`` holds the brands that
-        still need a sync today (for a live fetch).
+        Every landed response stands for a sync made so far, so a brand's sync applies all its landed pages in
+        fetch order. One that lands late takes its place among the others. A brand whose sync of
+        today is on record is left alone; when that holds for all, nothing is written.
         """
         day = B.parse_day(today)
         m = self.model
-        self.last_stale = M.stale_catalog_brands(m.usable_brands, m.catalog_audit, day)
-        self.wh.write_version(M.upsert_mapping(self.stored_mapping(), m.catalog_products), "product_mapping")
-        synced = M.catalog_sync_state(m.catalog_audit, m.usable_brands)
-        state = M.upsert_job_state(self.job_state(), synced)
-        self.wh.write_version(state.checkpoint(), "job_state")
+        synced_today = M.read_job_state(self.job_state(), SYNC_DAY).where(F.col("key_value") == F.lit(day.isoformat()))
+        products = m.catalog_products.join(synced_today, "brand", "left_anti")
+        if self.scope_key:
+            products = B.keep_brands(products, m.usable_brands)
+        if not self.wh.versions("product_mapping") or not products.isEmpty():
+            self.wh.write_version(M.upsert_mapping(self.stored_mapping(), products), "product_mapping")
+            synced = M.catalog_sync_state(m.catalog_audit, m.usable_brands).join(synced_today, "brand", "left_anti")
+            self.wh.write_version(M.upsert_job_state(self.job_state(), synced).checkpoint(), "job_state")
         return self.stored_mapping()
 
     def chosen_mapping(self) -> DataFrame:
@@ -122,57 +120,33 @@ class StoreJobs:
             lines = lines.where(visible)
         return lines
 
-    # ---- progress ------------------------------------------------------------------------
-    def _run_key(self, job: str, *params) -> str:
-        text = "|".join([job, self.tables_dir, self.tz, *map(str, [*params, *self.scope_key])])
-        return hashlib.sha1(text.encode()).hexdigest()
-
-    def _marks(self, run_key: str) -> list:
-        path = self.wh.path("_progress")
-        base, fs = self.wh._fs(path)
-        if not fs.exists(base):
-            return []
-        return self.spark.read.schema(PROGRESS).parquet(path).where(F.col("run_key") == run_key).collect()
-
-    def _finished_runs(self, job_key: str) -> int:
-        return len(self._marks(job_key))
-
-    def _done_chunks(self, run_key: str) -> set:
-        return {(r["chunk_start"], r["chunk_end"]) for r in self._marks(run_key)}
+    # ---- runs -------------------------------------------------------------------------------
+    @staticmethod
+    def _batches(start: dt.date, end: dt.date, days: int) -> Iterable[tuple[dt.date, dt.date]]:
+        while start <= end:
+            last = min(end, start + dt.timedelta(days=days - 1))
+            yield start, last
+            start = last + dt.timedelta(days=1)
 
-    def _mark_done(self, run_key: str, s: dt.date | None, e: dt.date | None) -> None:
-        self.spark.createDataFrame([(run_key, s, e)], PROGRESS).write.mode("append").parquet(self.wh.path("_progress"))
+    def _run(self, job: str, start: str, end: str, params: list, outputs: list[str], batch_days: int,
+             build: Callable[[dt.date, dt.date], Iterable[tuple[str, DataFrame]]]) -> DataFrame:
+        """Store what ``build`` gives for the brand-days that this run has not stored yet.
 
-    @staticmethod
-    def _chunks(start: dt.date, end: dt.date, chunk_days: int | None):
-        if not chunk_days:
-            yield start, end
-            return
-        s = start
-        while s <= end:
-            e = min(end, s + dt.timedelta(days=chunk_days - 1))
-            yield s, e
-            s = e + dt.timedelta(days=1)
-
-    def _run_chunks(self, job: str, start: str, end: str, chunk_days, params, build) -> DataFrame:
-        s, e = B.day_range(start, end)
-        job_key = self._run_key(job, s, e, *params)
-        # A finished run leaves a mark without days, and the next one starts with none of its chunks done.
-        key = f"{job_key}-{self._finished_runs(job_key)}"
-        done = self._done_chunks(key)
-        for cs, ce in self._chunks(s, e, chunk_days):
-            if (cs, ce) in done:
+        Returns the rows that each table holds for every brand-day of the run.
+        """
+        first, last = B.day_range(start, end)
+        run = Progress(self.wh, job, [self.tables_dir, self.tz, first, last, *params, *self.scope_key])
+        for s, e in self._batches(first, last, batch_days):
+            missing = run.missing(B.brand_day_grid(self.model.usable_brands, s.isoformat(), e.isoformat()), outputs).checkpoint()
+            days = missing.agg(F.min("date"), F.max("date")).first()
+            if days[0] is None:
                 continue
-            scope = B.brand_day_grid(self.model.usable_brands, cs.isoformat(), ce.isoformat())
-            for name, df in build(cs, ce):
-                self.wh.replace_days(df, name, scope)
-            self._mark_done(key, cs, ce)
-        self._mark_done(job_key, None, None)
-        return B.brand_day_grid(self.model.usable_brands, start, end)
-
-    def _result(self, scope: DataFrame, outputs: list[str]) -> DataFrame:
-        parts = [self.wh.counts(n, scope).withColumn("output", F.lit(n)) for n in outputs]
-        return reduce(DataFrame.unionByName, parts).select(*RESULT_COLUMNS)
+            left = {r["output"] for r in missing.select("output").distinct().collect()}
+            for name, df in build(*days):
+                if name in left:
+                    run.mark(name, self.wh.replace_days(df, name, missing.where(F.col("output") == F.lit(name))))
+        run.finish()
+        return run.marks().select(*RESULT_COLUMNS)
 
     # ---- jobs ------------------------------------------------------------------------------
     def daily_outputs(self, start: dt.date, end: dt.date, chosen: DataFrame, visible_sessions=None,
@@ -185,15 +159,15 @@ class StoreJobs:
             sessions = S.one_record_per_session(S.countable(sessions, brands)).checkpoint()
         landed = S.counted_sessions(sessions, brands, self.tz, require_path=True, one_per_session=True).where(
             F.col("date").between(F.lit(start), F.lit(end)))
-        snapshot = S.sessions_daily(landed, chosen).checkpoint()
+        snapshot = S.sessions_daily(landed, chosen, with_type=True).checkpoint()
         orders = O.daily_product_orders(self._lines(start, end, visible_lines))
         counted = S.counted_sessions(sessions, brands, self.tz, one_per_session=True, dimensions=False)
         summary = S.densify_hours(S.sessions_by_hour(counted), brands, start.isoformat(), end.isoformat())
         return [
             ("sessions_daily", snapshot),
-            ("type_daily", marts.type_daily(snapshot, chosen)),
-            ("path_daily", marts.path_daily(snapshot, chosen, orders)),
-            ("campaign_daily", marts.campaign_daily(snapshot, chosen, orders)),
+            ("type_daily", marts.type_daily(snapshot)),
+            ("path_daily", marts.path_daily(snapshot, orders)),
+            ("campaign_daily", marts.campaign_daily(snapshot, orders)),
             ("hourly_summary", summary),
         ]
 
@@ -206,26 +180,77 @@ class StoreJobs:
         rollup = P.product_hourly(P.hourly_product_traffic(detail), O.hourly_product_sales(lines))
         return [("sessions_hourly", detail), ("product_hourly", rollup)]
 
-    def refresh_daily(self, start: str, end: str, today: str, chunk_days: int | None = None) -> DataFrame:
+    def refresh_daily(self, start: str, end: str, today: str, batch_days: int = BATCH_DAYS) -> DataFrame:
         """Sync stale catalogs, then rebuild the snapshot, three marts and hourly summary per brand-day."""
         B.day_range(start, end)
         self.refresh_mapping(today)
         chosen = self.chosen_mapping().checkpoint()
-        grid = self._run_chunks("refresh_daily", start, end, chunk_days, [today],
-                                lambda s, e: self.daily_outputs(s, e, chosen))
-        return self._result(grid, ["sessions_daily", "type_daily", "path_daily", "campaign_daily",
-                                   "hourly_summary"])
+        return self._run("refresh_daily", start, end, [today], DAILY_OUTPUTS, batch_days,
+                         lambda s, e: self.daily_outputs(s, e, chosen))
 
-    def refresh_product_hourly(self, start: str, end: str, today: str, chunk_days: int | None = None) -> DataFrame:
+    def refresh_product_hourly(self, start: str, end: str, today: str, batch_days: int = BATCH_DAYS) -> DataFrame:
         """Sync stale catalogs, quarantine unplaceable order lines, rebuild hourly detail and rollup."""
-        s, e = B.day_range(start, end)
+        B.day_range(start, end)
         self.refresh_mapping(today)
         chosen = self.chosen_mapping().checkpoint()
-        rejects = O.order_line_rejects(self.model.usable_lines)
-        self.wh.write_version(rejects, "order_line_rejects")
-        grid = self._run_chunks("refresh_product_hourly", start, end, chunk_days, [today],
-                                lambda cs, ce: self.hourly_outputs(cs, ce, chosen))
-        return self._result(grid, ["sessions_hourly", "product_hourly"])
+        self.wh.write_version(O.order_line_rejects(self.model.usable_lines), "order_line_rejects")
+        return self._run("refresh_product_hourly", start, end, [today], HOURLY_OUTPUTS, batch_days,
+                         lambda s, e: self.hourly_outputs(s, e, chosen))
+
+    def rebuild(self, start: str, end: str, today: str, batch_days: int = BATCH_DAYS) -> DataFrame:
+        """Rebuild all seven tables, to bring in or repair the brand that this object is limited to."""
+        B.day_range(start, end)
+        self.refresh_mapping(today)
+        chosen = self.chosen_mapping().checkpoint()
+        return self._run("rebuild", start, end, [today], DAILY_OUTPUTS + HOURLY_OUTPUTS, batch_days,
+                         lambda s, e: [*self.daily_outputs(s, e, chosen), *self.hourly_outputs(s, e, chosen)])
+
+    def reattribute_history(self) -> DataFrame:
+        """Bring stored traffic in line with the current mapping, after catalog syncs changed it.
+
+        A stored snapshot row is out of date when the product id, title or type that it was attributed with
+        is not the one that its path has now. Only the brand-days with such rows are rewritten, in all tables that
+        depend on the attribution. Returns these brand-days with the number of changed rows, their sessions, and
+        the sessions that had no product before. The snapshot is replaced last, so a run that was
+        stopped finds the same brand-days again.
+        """
+        chosen = self.chosen_mapping().checkpoint()
+        fields = ["product_id", "product_title", "product_type"]
+
+        def renewed(rows: DataFrame, with_type: bool) -> DataFrame:
+            return S.attach_products(rows.drop(*fields), chosen, with_type)
+
+        stored = self.wh.read("sessions_daily", hidden=True)
+        before = stored.select("brand", "date", "landing_page_path", "sessions", *[F.col(c).alias(f"old_{c}") for c in fields])
+        changed = ~reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"old_{c}")) for c in fields])
+        gained = F.when(F.col("old_product_id").isNull() & F.col("product_id").isNotNull(), F.col("sessions")).otherwise(0)
+        found = renewed(before, True).where(changed).groupBy("brand", "date").agg(
+            F.count(F.lit(1)).alias("changed_rows"), F.sum("sessions").alias("changed_sessions"), F.sum(gained).alias("gained_sessions")).checkpoint()
+        if found.isEmpty():
+            return found
+
+        days = found.select("brand", "date")
+        snapshot = renewed(self.wh.read("sessions_daily", days=days, hidden=True), True).checkpoint()
+        detail = renewed(self.wh.read("sessions_hourly", days=days), False).checkpoint()
+        lines = self.model.usable_lines.join(days.withColumnRenamed("date", "created_dt"), ["brand", "created_dt"], "left_semi")
+        orders = O.daily_product_orders(lines)
+        hourly_days = detail.select("brand", "date").distinct()  # days whose hourly tables were never built stay without them
+        for name, df, scope in [
+            ("type_daily", marts.type_daily(snapshot), days),
+            ("path_daily", marts.path_daily(snapshot, orders), days),
+            ("campaign_daily", marts.campaign_daily(snapshot, orders), days),
+            ("product_hourly", P.product_hourly(P.hourly_product_traffic(detail), O.hourly_product_sales(lines)), hourly_days),
+            ("sessions_hourly", detail, hourly_days),
+            ("sessions_daily", snapshot, days),
+        ]:
+            self.wh.replace_days(df, name, scope)
+        return found
+
+    def upgrade_tables(self) -> None:
+        """Bring stored tables that an older release wrote to the current shape; tables of that shape stay as they are."""
+        for name, added in ADDED_COLUMNS.items():
+            self.wh.upgrade(name, added)
+        self.wh.upgrade_version("product_mapping", schemas.PRODUCT_MAPPING)
 
     def refresh_hourly_summary(self, start: str, end: str) -> DataFrame:
         """Store exactly 24 zero-filled hourly rows per usable brand-day; returns the stored rows."""
@@ -236,8 +261,7 @@ class StoreJobs:
         summary = S.densify_hours(S.sessions_by_hour(counted), brands, start, end)
         scope = B.brand_day_grid(brands, start, end)
         self.wh.replace_days(summary, "hourly_summary", scope)
-        return self.wh.read("hourly_summary").join(scope, ["brand", "date"], "left_semi").select(
-            *schemas.HOURLY_SUMMARY.fieldNames())
+        return self.wh.read("hourly_summary", days=scope)
 
     def _take_lock(self, name: str, max_minutes: int):
         """Create this run's lock file unless another run's lock is younger than ``max_minutes``.
@@ -283,9 +307,8 @@ class StoreJobs:
             visible_s = (F.col("started_at") < F.lit(at)) & (F.col("received_at") <= F.lit(at))
             visible_l = F.col("exported_at") <= F.lit(at)
             outs = self.daily_outputs(today, today, chosen, visible_s, visible_l)
-            for name, df in outs:
-                self.wh.replace_days(df, name, scope)
-            return self._result(scope, [n for n, _ in outs])
+            held = [self.wh.replace_days(df, name, scope).withColumn("output", F.lit(name)) for name, df in outs]
+            return reduce(DataFrame.unionByName, held).select(*RESULT_COLUMNS)
         finally:
             fs.delete(lock, False)
 
@@ -304,7 +327,7 @@ class StoreJobs:
             for r in (daily_rows, detail_rows, total_rows)
         ])
         self.wh.write_version(rejected, "report_rejects")
-        snapshot = S.report_facts(daily_rows, chosen, with_hour=False).drop("fetch_id", "row_index")
+        snapshot = S.report_facts(daily_rows, chosen, with_hour=False, with_type=True).drop("fetch_id", "row_index")
         detail = S.report_facts(detail_rows, chosen, with_hour=True).drop("fetch_id", "row_index")
         orders = O.daily_product_orders(self._lines(s, e))
         lines = self._lines(s, e).where(O.placeable())
@@ -314,17 +337,16 @@ class StoreJobs:
         summary = S.report_summary(total_rows, runs["hourly_total"])
         plan = [
             ("sessions_daily", snapshot, runs["daily"]),
-            ("type_daily", marts.type_daily(snapshot, chosen), runs["daily"]),
-            ("path_daily", marts.path_daily(snapshot, chosen, orders), runs["daily"]),
-            ("campaign_daily", marts.campaign_daily(snapshot, chosen, orders), runs["daily"]),
+            ("type_daily", marts.type_daily(snapshot), runs["daily"]),
+            ("path_daily", marts.path_daily(snapshot, orders), runs["daily"]),
+            ("campaign_daily", marts.campaign_daily(snapshot, orders), runs["daily"]),
             ("sessions_hourly", detail, runs["hourly_detail"]),
             ("product_hourly", rollup, runs["hourly_detail"]),
             ("hourly_summary", summary, runs["hourly_total"]),
         ]
         results = []
         for name, df, scope in plan:
-            self.wh.replace_days(df, name, scope)
-            held = self.wh.counts(name, scope).withColumn("replaced", F.lit(True))
+            held = self.wh.replace_days(df, name, scope).withColumn("replaced", F.lit(True))
             results.append(
                 grid.join(held, ["brand", "date"], "left").select(
                     "brand", "date", F.lit(name).alias("output"),
@@ -366,6 +388,12 @@ def refresh_today(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> D
     return StoreJobs(spark, tables_dir).refresh_today(as_of)
 
 
+def rebuild_brand(spark: SparkSession, tables_dir: str, tag: str | None = "alder_home", index: int | None = 0,
+                  start: str = SPAN_START, end: str = SPAN_END, today: str = TODAY) -> DataFrame:
+    """Rebuild all tables of the brand that has this tag and registry index; no such brand is an error."""
+    return StoreJobs(spark, tables_dir, brand=tag, brand_index=index).rebuild(start, end, today)
+
+
 def backfill_from_report_pages(spark: SparkSession, tables_dir: str, start: str = SPAN_START,
                                end: str = SPAN_END) -> DataFrame:
     return StoreJobs(spark, tables_dir).backfill_from_report_pages(start, end)

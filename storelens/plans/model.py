@@ -62,9 +62,14 @@ class StoreModel:
         """Counted sessions with or without a landing path, without their dimensions (the hourly totals' input)."""
         return S.counted_sessions(self.inputs.web_sessions, self.usable_brands, self.tz, dimensions=False)
 
+    @cached_property
+    def snapshot(self) -> DataFrame:
+        """The daily snapshot with each row's product type (the marts' input)."""
+        return S.sessions_daily(self.landed_sessions, self.chosen_mapping, with_type=True)
+
     @cached_property
     def sessions_daily(self) -> DataFrame:
-        return S.sessions_daily(self.landed_sessions, self.chosen_mapping)
+        return self.snapshot.drop("product_type")
 
     @cached_property
     def sessions_hourly(self) -> DataFrame:

@@ -19,9 +19,11 @@ from storelens.operators import marts
 from storelens.operators import monitoring as Q
 from storelens.operators import orders as O
 from storelens.operators import products as P
+from storelens.operators import page_views as V
 from storelens.operators import sessions as S
 from storelens.plans.model import StoreModel
 from storelens.session import DEFAULT_TZ
+from storelens.sources import report_queries
 
 SPAN_START = "2026-03-02"
 SPAN_END = "2026-04-30"
@@ -210,17 +212,17 @@ def brand_daily_kpis(spark: SparkSession, tables_dir: str, start: str = SPAN_STA
 
 def type_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = StoreModel(spark, tables_dir)
-    return marts.type_daily(m.sessions_daily, m.chosen_mapping)
+    return marts.type_daily(m.snapshot)
 
 
 def path_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = StoreModel(spark, tables_dir)
-    return marts.path_daily(m.sessions_daily, m.chosen_mapping, m.daily_product_orders)
+    return marts.path_daily(m.snapshot, m.daily_product_orders)
 
 
 def campaign_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = StoreModel(spark, tables_dir)
-    return marts.campaign_daily(m.sessions_daily, m.chosen_mapping, m.daily_product_orders)
+    return marts.campaign_daily(m.snapshot, m.daily_product_orders)
 
 
 def hourly_product_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -348,3 +350,59 @@ def brand_hourly_kpis(spark: SparkSession, tables_dir: str, start: str = SPAN_ST
     """Hourly brand KPIs over the dense hourly summary and the order lines of each local hour."""
     m = StoreModel(spark, tables_dir)
     return Q.brand_hourly_kpis(m.hourly_summary(start, end), m.usable_lines)
+
+
+# --- page views ---------------------------------------------------------------------------
+
+def session_exit_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = StoreModel(spark, tables_dir)
+    return V.session_exit_pages(m.all_sessions, m.inputs.page_views)
+
+
+def product_funnel_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = StoreModel(spark, tables_dir)
+    return V.product_funnel_daily(m.all_sessions, m.inputs.page_views, m.chosen_mapping)
+
+
+# --- campaigns, baskets and catalog history -------------------------------------------------
+
+def campaign_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = StoreModel(spark, tables_dir)
+    return marts.campaign_weekly(m.snapshot, m.daily_product_orders)
+
+
+def campaign_sales_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = StoreModel(spark, tables_dir)
+    return marts.campaign_sales_daily(m.sessions_daily, m.product_daily)
+
+
+def bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return O.bought_together(StoreModel(spark, tables_dir).usable_lines)
+
+
+def product_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = StoreModel(spark, tables_dir)
+    return M.product_history(m.catalog_products, m.catalog_audit)
+
+
+# --- feed monitors and the fetch plan --------------------------------------------------------
+
+def plan_report_fetches(spark: SparkSession, tables_dir: str, start: str = SPAN_START, end: str = SPAN_END,
+                        today: str = SPAN_END) -> DataFrame:
+    m = StoreModel(spark, tables_dir)
+    return report_queries.plan_report_fetches(m.report_audit, m.usable_brands, start, end, B.parse_day(today), m.tz)
+
+
+def published_vs_final_daily(spark: SparkSession, tables_dir: str, start: str = SPAN_START, end: str = SPAN_END) -> DataFrame:
+    m = StoreModel(spark, tables_dir)
+    return Q.published_vs_final_daily(m.inputs.web_sessions, m.usable_lines, m.usable_brands, start, end, m.tz)
+
+
+def traffic_outages(spark: SparkSession, tables_dir: str, start: str = SPAN_START, end: str = SPAN_END) -> DataFrame:
+    return Q.traffic_outages(StoreModel(spark, tables_dir).hourly_summary(start, end))
+
+
+def product_hourly_vs_report(spark: SparkSession, tables_dir: str, start: str = SPAN_START, end: str = SPAN_END) -> DataFrame:
+    m = StoreModel(spark, tables_dir)
+    reported = P.hourly_product_traffic(S.report_facts(m.report_rows("hourly_detail"), m.chosen_mapping, with_hour=True))
+    return Q.product_hourly_vs_report(m.hourly_product_traffic, reported, m.report_runs("hourly_detail"), B.brand_day_grid(m.usable_brands, start, end))

@@ -49,6 +49,14 @@ WEB_SESSIONS = make_schema(
     ("added_to_cart", T.BooleanType(), True),
 )
 
+PAGE_VIEWS = make_schema(
+    ("view_id", T.LongType(), False),
+    ("session_id", T.LongType(), False),
+    ("brand", T.StringType(), False),
+    ("viewed_at", T.TimestampType(), False),
+    ("page_path", T.StringType(), True),
+)
+
 ORDER_LINES = make_schema(
     ("line_id", T.LongType(), False),
     ("brand", T.StringType(), False),
@@ -101,6 +109,7 @@ REPORT_PAGES = make_schema(
 INPUTS = {
     "brand_registry": BRAND_REGISTRY,
     "web_sessions": WEB_SESSIONS,
+    "page_views": PAGE_VIEWS,
     "order_lines": ORDER_LINES,
     "catalog_pages": CATALOG_PAGES,
     "landing_mapping": LANDING_MAPPING,
@@ -206,6 +215,10 @@ STORED = {
     "product_hourly": PRODUCT_HOURLY,
 }
 
+# Columns that a stored table holds besides; readers get them on request. The product type of each
+# snapshot row lets the marts, and corrections of the attribution, do without another look at the mapping.
+HIDDEN = {"sessions_daily": [T.StructField("product_type", T.StringType())]}
+
 
 def conform(df, schema: T.StructType):
     """Select ``schema``'s columns from ``df`` in order, cast to the declared types.

@@ -15,6 +15,9 @@ from storelens.schemas import DIMENSIONS
 # Value columns a report row can carry, in the order the reports list them.
 REPORT_FIELDS = ["hour_of_day", *DIMENSIONS, "sessions", "sessions_with_cart_additions"]
 PAGE_SIZE = 1000
+# The next JSON number outside of strings, after what comes before it. Numbers are put in quotes before parsing,
+# since a variant keeps a number's value but not its spelling (3.0, 3.50, 1e2).
+_NUMBER = r'''\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=[\s,\]}]|$)'''
 
 
 def _is_object(v: Column) -> Column:
@@ -33,14 +36,14 @@ def classify_responses(pages: DataFrame) -> DataFrame:
     ``parseErrors`` and ``tableData`` is an object. It is throttled when its status
     is 429, or 200 with an error whose ``extensions.code`` is 'THROTTLED'.
     """
-    v = F.try_parse_json("body")
+    v = F.try_parse_json(F.regexp_replace("body", _NUMBER, '$1"$2"'))
     errors = F.try_variant_get(v, "$.errors", "variant")
     error_list = F.try_variant_get(v, "$.errors", "array<variant>")
-    no_errors = errors.isNull() | F.coalesce(F.size(error_list) == 0, F.lit(False))
+    no_errors = errors.isNull() | F.is_variant_null(errors) | F.coalesce(F.size(error_list) == 0, F.lit(False))
     q = F.try_variant_get(v, "$.data.shopifyqlQuery", "variant")
     parse_errors = F.try_variant_get(q, "$.parseErrors", "variant")
     parse_list = F.try_variant_get(q, "$.parseErrors", "array<variant>")
-    no_parse_errors = parse_errors.isNull() | F.coalesce(F.size(parse_list) == 0, F.lit(False))
+    no_parse_errors = parse_errors.isNull() | F.is_variant_null(parse_errors) | F.coalesce(F.size(parse_list) == 0, F.lit(False))
     table = F.try_variant_get(q, "$.tableData", "variant")
     ok = (
         (F.col("http_status") == 200)

@@ -36,7 +36,7 @@ def check_schema(actual, declared, what: str) -> None:
 
 
 class Inputs:
-    """The six raw tables of one data folder, each read once per instance."""
+    """The raw tables of one data folder, each read once per instance."""
 
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
@@ -53,6 +53,10 @@ class Inputs:
     def web_sessions(self) -> DataFrame:
         return self._read("web_sessions")
 
+    @cached_property
+    def page_views(self) -> DataFrame:
+        return self._read("page_views")
+
     @cached_property
     def order_lines(self) -> DataFrame:
         return self._read("order_lines")

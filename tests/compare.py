@@ -8,7 +8,7 @@ import decimal
 import duckdb
 import pandas as pd
 
-TABLES = ["brand_registry", "web_sessions", "order_lines", "catalog_pages", "landing_mapping", "report_pages"]
+TABLES = ["brand_registry", "web_sessions", "page_views", "order_lines", "catalog_pages", "landing_mapping", "report_pages"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -9,6 +9,8 @@ import re
 import pandas as pd
 import pytest
 
+from storelens import schemas
+from storelens.operators import mapping as M
 from storelens.plans import reports as R
 from tests.compare import assert_same, rows, spark_rows
 from tests.conftest import data_dir
@@ -101,3 +103,12 @@ def test_mapping_reports_are_consistent(spark):
         assert r.paths >= 2
     for r in R.mapping_fanout(spark, d).collect():
         assert r.mapping_rows >= 2 and r.product_ids <= r.mapping_rows
+
+
+def test_a_sync_ends_at_an_empty_list_or_without_a_next_page(spark):
+    # Made-up responses: what the last one of each sync lists, and its link.
+    last = {1: ('[{"id": 1}]', '<u>; rel="next"'), 2: ('[{"id": 1}]', '<u>; rel="nextpage"'), 3: ("[]", '<u>; rel="next"'),
+            4: ('[null, 5]', '<u>; rel="next"'), 5: ('[{"id": 1}]', '<u>; rel="previous", <v>; rel=next')}
+    rows = [(i, "b", i, dt.datetime(2026, 3, 2), 1, 200, link, f'{{"products": {products}}}') for i, (products, link) in last.items()]
+    audit = M.audit_catalog_syncs(spark.createDataFrame(rows, schemas.CATALOG_PAGES))
+    assert {r.sync_id: r.complete for r in audit.collect()} == {1: False, 2: True, 3: True, 4: False, 5: False}

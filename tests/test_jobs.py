@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from storelens import schemas
 from storelens.plans import reports as R
-from storelens.plans.jobs import StoreJobs
+from storelens.plans.jobs import DAILY_OUTPUTS, HOURLY_OUTPUTS, StoreJobs
 from storelens.sources.sinks import Warehouse
 from tests.compare import spark_rows
 from tests.conftest import data_dir
@@ -51,18 +53,110 @@ def test_refresh_daily_stores_the_reports_and_reruns_unchanged(spark, d):
     assert {r[3] for r in summary_counts} == {24}
 
 
-def test_chunked_refresh_resumes_and_matches(spark, d):
+def _written_at(jobs, name):
+    return {(r.brand, r.date): r.written_at for r in jobs.wh.read(name, hidden=True).select("brand", "date", "written_at").distinct().collect()}
+
+
+@pytest.mark.parametrize("job, outputs", [("refresh_daily", DAILY_OUTPUTS), ("refresh_product_hourly", HOURLY_OUTPUTS)])
+def test_a_stopped_job_goes_on_where_it_stopped(spark, d, monkeypatch, job, outputs):
+    scope = ("2026-03-10", "2026-03-12", TODAY)
+    whole = StoreJobs(spark, d, tempfile.mkdtemp(prefix="wh-"))
+    want = spark_rows(getattr(whole, job)(*scope))
+    stopped = StoreJobs(spark, d, tempfile.mkdtemp(prefix="wh-"))
+    replace, calls = Warehouse.replace_days, []
+
+    def fail_on_the_second_day(self, df, name, *args):
+        calls.append(name)
+        if len(calls) == len(outputs) + 2:
+            raise RuntimeError("stopped by the test")
+        return replace(self, df, name, *args)
+
+    monkeypatch.setattr(Warehouse, "replace_days", fail_on_the_second_day)
+    with pytest.raises(RuntimeError):
+        getattr(stopped, job)(*scope, batch_days=1)
+    monkeypatch.undo()
+    before = {name: _written_at(stopped, name) for name in outputs}
+    assert {day for _, day in before[outputs[1]]} == {dt.date(2026, 3, 10)}
+    again = StoreJobs(spark, d, stopped.wh.root)
+    assert spark_rows(getattr(again, job)(*scope, batch_days=1)) == want
+    for name in outputs:
+        assert before[name].items() <= _written_at(again, name).items(), name
+        assert spark_rows(_table(again, name)) == spark_rows(_table(whole, name)), name
+    # The run is over, so the next one with the same parameters writes every day anew.
+    getattr(again, job)(*scope)
+    assert all(at > before[outputs[0]].get(day, at.min) for day, at in _written_at(again, outputs[0]).items())
+
+
+def test_correcting_the_attribution_rewrites_only_the_days_it_changes(spark, d):
+    jobs = StoreJobs(spark, d, tempfile.mkdtemp(prefix="wh-"))
+    jobs.rebuild("2026-03-02", "2026-03-08", TODAY)
+    assert jobs.reattribute_history().count() == 0
+    tables = [n for n in schemas.STORED if n != "hourly_summary"]
+    right = {name: spark_rows(_table(jobs, name)) for name in tables}
+    # Store an older attribution for one brand-day: a path without product, and one with another type.
+    snapshot = jobs.wh.read("sessions_daily", hidden=True).checkpoint()
+    brand, day = snapshot.where("product_id is not null").orderBy("brand", "date").select("brand", "date").first()
+    paths = [r[0] for r in snapshot.where((F.col("brand") == brand) & (F.col("date") == day) & F.col("product_id").isNotNull())
+             .select("landing_page_path").distinct().orderBy("landing_page_path").limit(2).collect()]
+    lost, retyped = F.col("landing_page_path") == paths[0], F.col("landing_page_path") == paths[-1]
+    old = snapshot.withColumns({
+        "product_type": F.when(lost, None).when(retyped, F.lit("an older type")).otherwise(F.col("product_type")),
+        "product_id": F.when(lost, None).otherwise(F.col("product_id")), "product_title": F.when(lost, None).otherwise(F.col("product_title"))})
+    one_day = spark.createDataFrame([(brand, day)], "brand string, date date")
+    jobs.wh.replace_days(old, "sessions_daily", one_day)
+    stamps = {name: _written_at(jobs, name) for name in tables}
+    rows = snapshot.where((F.col("brand") == brand) & (F.col("date") == day) & F.col("landing_page_path").isin(paths))
+    (found,) = jobs.reattribute_history().collect()
+    assert (found.brand, found.date, found.changed_rows) == (brand, day, rows.count())
+    assert found.gained_sessions == rows.where(lost).agg(F.sum("sessions")).first()[0] <= found.changed_sessions
+    for name in tables:
+        assert spark_rows(_table(jobs, name)) == right[name], name
+        now = _written_at(jobs, name)
+        assert now.pop((brand, day)) > stamps[name].pop((brand, day)) and now == stamps[name], name
+    assert jobs.reattribute_history().count() == 0
+
+
+def test_upgrade_tells_a_missing_column_from_a_null(spark, d):
+    jobs = StoreJobs(spark, d, tempfile.mkdtemp(prefix="wh-"))
+    days = [dt.date(2026, 3, 2), dt.date(2026, 3, 3)]
+    rate = Decimal("0.5000")
+    old = spark.createDataFrame([("b", days[0], "Product", 4, 2, rate)], "brand string, date date, landing_page_type string, sessions long, "
+                                "sessions_with_cart_additions long, add_to_cart_rate decimal(18,4)")
+    old.write.partitionBy("brand", "date").parquet(jobs.wh.path("type_daily"))
+    new = spark.createDataFrame([("b", days[1], "Product", None, 4, 2, rate)], schemas.T.StructType(
+        [schemas.T.StructField(f.name, f.dataType) for f in schemas.TYPE_DAILY]))
+    jobs.wh.replace_days(new, "type_daily", new.select("brand", "date"))
+    mapping = spark.createDataFrame([("b", "/products/x", "7", "active", "X", None)],
+                                    "brand string, landing_page_path string, product_id string, status string, title string, last_synced_at timestamp")
+    jobs.wh.write_version(mapping, "product_mapping")
+    before = _written_at(jobs, "type_daily")
+    jobs.upgrade_tables()
+    got = {r.date: r.product_type for r in jobs.wh.read("type_daily").collect()}
+    assert got == {days[0]: "Unknown", days[1]: None}
+    stamps = _written_at(jobs, "type_daily")
+    assert stamps["b", days[1]] == before["b", days[1]]
+    assert jobs.stored_mapping().first().product_type is None and jobs.wh.versions("product_mapping") == [1, 2]
+    assert "product_type" in spark.read.parquet(jobs.wh.path("product_mapping/version=2")).columns
+    jobs.upgrade_tables()
+    assert _written_at(jobs, "type_daily") == stamps and jobs.wh.versions("product_mapping") == [1, 2]
+
+
+def test_rebuilding_a_brand_leaves_the_others_alone(spark, d):
     root = tempfile.mkdtemp(prefix="wh-")
-    jobs = StoreJobs(spark, d, root)
-    jobs.refresh_hourly_summary(START, END)
-    whole = spark_rows(_table(jobs, "hourly_summary"))
-    chunked = StoreJobs(spark, d, tempfile.mkdtemp(prefix="wh-"))
-    result = chunked.refresh_daily(START, "2026-03-15", TODAY, chunk_days=7)
-    assert result.where("output = 'hourly_summary' AND rows_written != 24").count() == 0
-    key = chunked._run_key("refresh_daily", dt.date(2026, 3, 2), dt.date(2026, 3, 15), TODAY)
-    assert len(chunked._done_chunks(key)) == 2
-    part = spark_rows(_table(chunked, "hourly_summary"))
-    assert set(part) <= set(whole)
+    every = StoreJobs(spark, d, root)
+    every.refresh_daily("2026-03-02", "2026-03-03", TODAY)
+    tag, index = every.model.usable_brands.orderBy("brand").select("brand", "brand_index").first()
+    before = {name: (spark_rows(_table(every, name)), _written_at(every, name)) for name in DAILY_OUTPUTS}
+    held = StoreJobs(spark, d, root, brand=tag, brand_index=index).rebuild("2026-03-02", "2026-03-03", TODAY).collect()
+    assert {(r.brand, r.output) for r in held} == {(tag, name) for name in schemas.STORED} and len(held) == 14
+    for name, (rows, stamps) in before.items():
+        assert spark_rows(_table(every, name)) == rows, name
+        now = _written_at(every, name)
+        assert {k for k in now if now[k] != stamps[k]} == {k for k in now if k[0] == tag}, name
+    empty = tempfile.mkdtemp(prefix="wh-")
+    with pytest.raises(ValueError):
+        StoreJobs(spark, d, empty, brand=tag, brand_index=index + 1).rebuild("2026-03-02", "2026-03-03", TODAY)
+    assert not os.listdir(empty)
 
 
 def test_replace_days_clears_requested_empty_days(spark):
@@ -213,19 +307,27 @@ def test_refresh_today_skips_while_another_run_holds_the_lock(spark, d):
 
 
 def test_refresh_mapping_applies_only_new_pages(spark, d):
-    from storelens import schemas as SC
+    root = tempfile.mkdtemp(prefix="wh-")
+    full = spark_rows(R.upsert_mapping(spark, d).select(*schemas.PRODUCT_MAPPING.fieldNames()))
+    first = StoreJobs(spark, d, root)
+    pages = first.model.inputs.catalog_pages
+    times = sorted(r[0] for r in pages.select("fetched_at").collect())
+    # The first run sees the older half of the landed pages, the second run all of them.
+    first.model.inputs.__dict__["catalog_pages"] = pages.where(F.col("fetched_at") <= F.lit(times[len(times) // 2]))
+    first.refresh_mapping(TODAY)
+    assert spark_rows(StoreJobs(spark, d, root).refresh_mapping(TODAY)) == full
+    assert spark_rows(StoreJobs(spark, d, root).refresh_mapping(TODAY)) == full
 
+
+def test_refresh_mapping_skips_brands_synced_today(spark, d):
     jobs = StoreJobs(spark, d, tempfile.mkdtemp(prefix="wh-"))
-    full = spark_rows(R.upsert_mapping(spark, d).select(*SC.PRODUCT_MAPPING.fieldNames()))
-    pages = jobs.model.inputs.catalog_pages
-    times = sorted(r[0] for r in pages.select("fetched_at").collect())
-    cut = times[len(times) // 2]
-    # First run sees the older half of the landed pages, the second run all of them.
-    jobs.model.__dict__["catalog_products"] = jobs.model.catalog_products.where(F.col("fetched_at") <= F.lit(cut))
     jobs.refresh_mapping(TODAY)
-    del jobs.model.__dict__["catalog_products"]
-    assert spark_rows(jobs.refresh_mapping(TODAY)) == full
-    assert spark_rows(jobs.refresh_mapping(TODAY)) == full
+    synced = {r.brand for r in jobs.job_state().where(F.col("key_value") == TODAY).collect()}
+    assert synced
+    stored = jobs.stored_mapping()
+    jobs.wh.write_version(stored.withColumn("title", F.lit("kept")), "product_mapping")
+    titles = {(r.brand, r.title) for r in jobs.refresh_mapping(TODAY).select("brand", "title").distinct().collect()}
+    assert {b for b, t in titles if t == "kept"} >= synced and all(t == "kept" for b, t in titles if b in synced)
 
 
 def test_refresh_from_landed_sessions_matches_raw(spark, d):

@@ -200,3 +200,18 @@ def test_report_summary_follows_the_rules(spark):
             s, a = last.get((brand, day, h), (0, 0))
             expected.append((brand, day, h, s, a, None))
     assert_same(spark_rows(R.report_hourly_summary(spark, d)), rows(expected), "hourly_total")
+
+
+def test_numbers_keep_their_spelling_and_null_errors_are_none(spark):
+    # Made-up responses with odd numbers and with errors that are null.
+    table = '{"columns": [{"name": "sessions"}, {"name": "hour_of_day"}], "rows": [[3.0, 1e2], {"sessions": 3.50, "hour_of_day": "07"}, [true, null], "[1]"]}'
+    bodies = [f'{{"errors": null, "data": {{"shopifyqlQuery": {{"tableData": {table}, "parseErrors": {errors}}}}}}}' for errors in ("null", "[]", '["x"]')]
+    day = pd.Timestamp("2026-03-02")
+    pages = [(i, i, "b", day.date(), "hourly_total", 0, 1, day.to_pydatetime(), 200, body) for i, body in enumerate(bodies)]
+    from storelens import schemas
+    from storelens.sources import report_pages as RP
+
+    classified = RP.classify_responses(spark.createDataFrame(pages, schemas.REPORT_PAGES))
+    got = {(r.fetch_id, r.row_index): (r.sessions, r.hour_of_day) for r in RP.decode_report_pages(classified).collect()}
+    assert got == {(i, n): cells for i in (0, 1) for n, cells in enumerate([("3.0", "1e2"), ("3.50", "07"), ("true", None)])}
+    assert {r.run_id: r.complete for r in RP.audit_report_pages(classified).collect()} == {0: True, 1: True, 2: False}
