@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from storelens.llm.components import components
 from storelens.llm.fingerprints import mix, word_sets
-from storelens.llm.texts import IdFilter, Shared, prepare_session, with_result
+from storelens.llm.texts import IdFilter, Shared, prepare_session, slices, with_result
 from storelens.session import scratch_dir
 
 SHINGLE = 5
@@ -101,7 +101,7 @@ def _linked(texts: DataFrame, pairs: DataFrame) -> DataFrame:
 
     def sets(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = set()
-        for batch in batches:
+        for batch in slices(batches):
             rows = []
             for text in batch["text"]:
                 shingles = word_sets(text or "", SHINGLE)
@@ -146,7 +146,7 @@ def similar_sets(texts: DataFrame, sketches: DataFrame) -> DataFrame:
 
     def signed(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen = set()  # copies within a partition are signed once
-        for batch in batches:
+        for batch in slices(batches):
             names, ids, sizes = [], [], []
             for text in batch["text"]:
                 shingles = word_sets(text or "", SHINGLE)
@@ -171,9 +171,12 @@ def similar_sets(texts: DataFrame, sketches: DataFrame) -> DataFrame:
     links = _linked(texts, tried)
     joined = components(links)
 
-    # Then all sets that share a signature but are still in different groups, if their sketches allow a link.
+    # Then all sets that share a signature but are still in different groups, if their sketches allow a link. Alike texts
+    # share many signatures, and often with the same others, so of all signatures with the same sets only one is compared.
     rows = rows.join(joined, "id", "left").select("signature", "id", "n", F.coalesce("component", "id").alias("c"))
-    rows = rows.withColumns({"low": F.min("c").over(group), "high": F.max("c").over(group)}).where("low != high").drop("low", "high").join(sketches, "id")
+    shared_by = [F.bit_xor(F.xxhash64("id")).alias("x"), F.bit_xor(F.xxhash64(F.lit(1), "id")).alias("y"), F.count("*").alias("sets")]
+    buckets = rows.groupBy("signature").agg(F.min("c").alias("low"), F.max("c").alias("high"), *shared_by).where("low != high")
+    rows = rows.join(buckets.groupBy("x", "y", "sets").agg(F.min("signature").alias("signature")), "signature", "left_semi").join(sketches, "id")
     other = rows.select("signature", *[F.col(c).alias(f"{c}_b") for c in ("id", "n", "c", *SKETCH)])
     rest = rows.join(other, "signature").where((F.col("c") < F.col("c_b")) & _near_in_size("n", "n_b") & _may_be_alike())
     rest = rest.select(F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b")).distinct().join(tried, ["a", "b"], "left_anti").checkpoint()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import gc
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
 import numpy as np
@@ -19,7 +19,7 @@ from storelens.session import checkpoint_root, ship_package
 class Shared:
     """A value that each Python worker builds once, from data that the driver broadcasts.
 
-    Workers live on from stage to stage, so building a value drops those that only earlier tasks used.
+    Workers live on from stage to stage, so the values of earlier stages are dropped (see ``drop_old``).
     """
 
     _built: dict[str, Any] = {}
@@ -28,17 +28,32 @@ class Shared:
     def __init__(self, spark: SparkSession, data: Any, build: Callable[[Any], Any]):
         self.key, self.data, self.build = uuid.uuid4().hex, spark.sparkContext.broadcast(data), build
 
-    def get(self) -> Any:
+    @classmethod
+    def drop_old(cls) -> int | None:
+        """Free what only earlier stages used, and tell the stage that runs."""
         context = TaskContext.get()
-        task = context.taskAttemptId() if context else None
+        stage = context.stageId() if context else None
+        for key in [k for k, used_by in cls._used_by.items() if used_by != stage]:
+            del cls._built[key], cls._used_by[key]
+        return stage
+
+    def get(self) -> Any:
         if self.key not in self._built:
-            for key in [k for k in self._built if self._used_by[k] != task or len(self._built) >= 8]:
+            stage = self.drop_old()
+            for key in [*self._built] if len(self._built) >= 8 else []:
                 del self._built[key], self._used_by[key]
             self._built[self.key] = self.build(self.data.value)
-        self._used_by[self.key] = task
+            self._used_by[self.key] = stage
         return self._built[self.key]
 
 
+def slices(batches: Iterable[pd.DataFrame], rows: int = 1000) -> Iterator[pd.DataFrame]:
+    """The batches in smaller parts, so that what is worked out from one takes little memory."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.iloc[at : at + rows]
+
+
 def prepare_session(spark: SparkSession) -> None:
     """Make checkpoints and functions on the executors work."""
     checkpoint_root(spark)
@@ -61,6 +76,7 @@ def with_result(df: DataFrame, name: str, source: str, schema: str, work: Callab
 
     @F.pandas_udf(schema)
     def run(texts: pd.Series) -> pd.DataFrame:
+        Shared.drop_old()
         gc.disable()  # the many short-lived strings hold no cycles, and looking for some takes a third of the time
         try:
             return pd.DataFrame([*work([t or "" for t in texts])], columns=fields)
