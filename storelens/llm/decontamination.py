@@ -14,7 +14,7 @@ from hashlib import sha256
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storelens.llm.texts import Shared, cut, with_result, with_text
+from storelens.llm.texts import Shared, cut, free_name, with_result, with_text
 
 WINDOW = 10
 #: Words of benchmark text in one automaton; a larger benchmark gets several, used one after another.
@@ -187,7 +187,8 @@ def remove_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "text",
     """Cut repeated benchmark passages out of the texts.
 
     Rows where more than ``max_share`` of the words are repeated are dropped, since what would be
-    left of them is no text. All other rows stay, and those without a match stay as they are.
+    left of them is no text. All other rows stay, and those without a match stay as they are, null
+    and empty texts among them.
     """
     find = _finder(benchmark, item, item_text)
 
@@ -198,7 +199,8 @@ def remove_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "text",
         at = [m.span() for m in _WORD.finditer(re.sub("[A-Z]", "a", t))]
         return cut(t, [(at[a][0], at[b - 1][1]) for a, b in ranges]), sum(b - a for a, b in ranges) / n
 
-    found = with_result(documents, "_leaks", text, "text string, share double", lambda texts: map(one, texts))
-    found = found.where(F.col("_leaks.share") <= max_share)
-    found = found.withColumn("_leaks", F.when(F.col(text).isNotNull(), F.col("_leaks.text")))
-    return with_text(found, text, "_leaks").drop("_leaks")
+    left = free_name(documents, "left")
+    found = with_result(documents, left, text, "text string, share double", lambda texts: map(one, texts))
+    found = found.where(F.col(left)["share"] <= max_share)
+    found = found.withColumn(left, F.when(F.col(text).isNotNull(), F.col(left)["text"]))
+    return with_text(found, text, left).drop(left)

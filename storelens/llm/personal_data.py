@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storelens.llm.texts import cut, with_result, with_text
+from storelens.llm.texts import cut, free_name, with_result, with_text
 
 #: Kinds whose plain pattern is enough to report a span.
 PLAIN = ("email", "ip", "card", "phone")
@@ -157,6 +157,7 @@ def mask(documents: DataFrame, text: str = "text") -> DataFrame:
                 merged.append([start, end])
         return (cut(t, merged, "[personal data]"),)
 
-    masked = with_result(documents, "_masked", text, "text string", lambda texts: map(one, texts))
-    masked = masked.withColumn("_masked", F.when(F.col(text).isNotNull(), F.col("_masked.text")))
-    return with_text(masked, text, "_masked").drop("_masked")
+    left = free_name(documents, "left")
+    masked = with_result(documents, left, text, "text string", lambda texts: map(one, texts))
+    masked = masked.withColumn(left, F.when(F.col(text).isNotNull(), F.col(left)["text"]))
+    return with_text(masked, text, left).drop(left)

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storelens.llm.texts import with_result
+from storelens.llm.texts import free_name, with_result
 
 WHITE_SPACE = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -132,4 +132,5 @@ def judge(documents: DataFrame, text: str = "text", out: str = "quality", measur
 
 def keep_good(documents: DataFrame, text: str = "text") -> DataFrame:
     """The rows whose text passes every rule, with their columns as they were."""
-    return judge(documents, text, "_quality").where("_quality.failed is null").drop("_quality")
+    judged = free_name(documents, "quality")
+    return judge(documents, text, judged).where(F.col(judged)["failed"].isNull()).drop(judged)

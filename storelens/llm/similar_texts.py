@@ -215,4 +215,4 @@ def keep_one(documents: DataFrame, text: str = "text", key: str = "doc_id") -> D
     """
     groups = group_similar(documents, text, key)
     copies = groups.groupBy(key).agg(F.min(F.col(key) != F.col("component_id")).alias("copy")).where("copy")
-    return documents.join(copies.select(key), key, "left_anti")
+    return documents.join(copies.select(key), key, "left_anti").select(documents.columns)

@@ -65,6 +65,14 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """A name for a working column that no column of ``df`` has."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def with_result(df: DataFrame, name: str, source: str, schema: str, work: Callable[[list[str]], Iterable[tuple]]) -> DataFrame:
     """Add struct column ``name`` (fields of ``schema``), worked out from each whole text in column ``source``.
 
