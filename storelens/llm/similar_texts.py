@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from storelens.llm.components import components
 from storelens.llm.fingerprints import mix, word_sets
-from storelens.llm.texts import IdFilter, Shared, prepare_session, slices, with_result
+from storelens.llm.texts import IdFilter, Shared, free_shuffles, prepare_session, slices, with_result
 from storelens.session import scratch_dir
 
 SHINGLE = 5
@@ -165,11 +165,13 @@ def similar_sets(texts: DataFrame, sketches: DataFrame) -> DataFrame:
     path = scratch_dir(spark, "signatures")
     rows.select("signature", "id", "n", F.col("first.id").alias("first"), F.col("first.n").alias("first_n")).write.parquet(path)
     rows = spark.read.parquet(path)
+    free_shuffles(spark)
 
     # First each set against the first one of its signatures; that joins most groups of near copies.
     tried = rows.where((F.col("id") != F.col("first")) & _near_in_size("n", "first_n")).select(F.col("first").alias("a"), F.col("id").alias("b")).distinct().checkpoint()
     links = _linked(texts, tried)
     joined = components(links)
+    free_shuffles(spark)
 
     # Then all sets that share a signature but are still in different groups, if their sketches allow a link. Alike texts
     # share many signatures, and often with the same others, so of all signatures with the same sets only one is compared.

@@ -9,6 +9,7 @@ from typing import Any
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,8 +36,14 @@ class Shared:
         stage = context.stageId() if context else None
         for key in [k for k, used_by in cls._used_by.items() if used_by != stage]:
             del cls._built[key], cls._used_by[key]
+        pa.default_memory_pool().release_unused()
         return stage
 
+    @classmethod
+    def drop_all(cls) -> None:
+        cls._built.clear()
+        cls._used_by.clear()
+
     def get(self) -> Any:
         if self.key not in self._built:
             stage = self.drop_old()
@@ -47,17 +54,33 @@ class Shared:
         return self._built[self.key]
 
 
-def slices(batches: Iterable[pd.DataFrame], rows: int = 1000) -> Iterator[pd.DataFrame]:
+def slices(batches: Iterable[Any], rows: int = 1000) -> Iterator[Any]:
     """The batches in smaller parts, so that what is worked out from one takes little memory."""
     for batch in batches:
         for at in range(0, len(batch), rows):
             yield batch.iloc[at : at + rows]
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Send 1,000 rows at a time to Python, unless the session has a number of its own.
+
+    Whole texts are long: batches of Spark's default size take hundreds of megabytes on both sides.
+    """
+    rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(rows) == "10000":
+        spark.conf.set(rows, "1000")
+
+
+def free_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished steps; it does so once the driver's JVM has collected their plans."""
+    spark.sparkContext._jvm.System.gc()
+
+
 def prepare_session(spark: SparkSession) -> None:
     """Make checkpoints and functions on the executors work."""
     checkpoint_root(spark)
     ship_package(spark)
+    small_batches(spark)
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -73,23 +96,29 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
-def with_result(df: DataFrame, name: str, source: str, schema: str, work: Callable[[list[str]], Iterable[tuple]]) -> DataFrame:
+def with_result(df: DataFrame, name: str, source: str, schema: str, work: Callable[[list[str]], Iterable[tuple]],
+                free: bool = False) -> DataFrame:
     """Add struct column ``name`` (fields of ``schema``), worked out from each whole text in column ``source``.
 
     ``work`` gets the texts of a batch and gives one tuple for each; a null text counts as an empty
-    one. All other columns stay; a column called ``name`` is replaced.
+    one. All other columns stay; a column called ``name`` is replaced. With ``free``, shared values go when
+    a task ends; idle workers would keep large ones while other stages need the memory.
     """
     ship_package(df.sparkSession)
+    small_batches(df.sparkSession)
     fields = [field.split()[0] for field in schema.split(", ")]
 
     @F.pandas_udf(schema)
-    def run(texts: pd.Series) -> pd.DataFrame:
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         Shared.drop_old()
         gc.disable()  # the many short-lived strings hold no cycles, and looking for some takes a third of the time
         try:
-            return pd.DataFrame([*work([t or "" for t in texts])], columns=fields)
+            for texts in slices(batches):
+                yield pd.DataFrame([*work([t or "" for t in texts])], columns=fields)
         finally:
             gc.enable()
+            if free:
+                Shared.drop_all()
 
     return df.withColumn(name, run(F.col(source).cast("string")))
 

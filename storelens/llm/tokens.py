@@ -190,7 +190,7 @@ def encode(documents: DataFrame, tokenizer_file: str, text: str = "text", out: s
     def work(texts):
         return ((ids.astype(np.int32),) for ids in shared.get().encode(texts))
 
-    return with_result(documents, out, text, "ids array<int>", work).withColumn(out, F.col(f"{out}.ids"))
+    return with_result(documents, out, text, "ids array<int>", work, free=True).withColumn(out, F.col(f"{out}.ids"))
 
 
 def decode(documents: DataFrame, tokenizer_file: str, ids: str = "token_ids", out: str = "text") -> DataFrame:
