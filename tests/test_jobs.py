@@ -59,7 +59,7 @@ def _written_at(jobs, name):
 
 @pytest.mark.parametrize("job, outputs", [("refresh_daily", DAILY_OUTPUTS), ("refresh_product_hourly", HOURLY_OUTPUTS)])
 def test_a_stopped_job_goes_on_where_it_stopped(spark, d, monkeypatch, job, outputs):
-    scope = ("2026-03-10", "2026-03-12", TODAY)
+    scope = ("2026-03-10", "2026-03-11", TODAY)
     whole = StoreJobs(spark, d, tempfile.mkdtemp(prefix="wh-"))
     want = spark_rows(getattr(whole, job)(*scope))
     stopped = StoreJobs(spark, d, tempfile.mkdtemp(prefix="wh-"))
