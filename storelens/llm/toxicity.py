@@ -1,8 +1,9 @@
-"""Toxicity scores from the nearest labelled examples, by exact TF-IDF cosine.
+"""Toxicity scores from the nearest labelled examples, by exact TF-IDF cosine over a block-max index.
 
 Terms are all words of the examples and their beginnings. Their TF-IDF weights are raised for terms that stand
-more often in toxic examples, since topics would decide otherwise. Posting lists hold the rarer terms and a
-dense matrix the commonest ones; together they give the cosine with every example.
+more often in toxic examples, since topics would decide otherwise. Posting lists give what the rarer terms add to
+each cosine. The commonest terms have long lists, so examples lie in blocks of alike ones, and the largest weight of each
+term in a block bounds what these terms can add there. Only examples that may still be among the nearest are worked out in full.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import chain
+from itertools import chain, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -30,16 +31,18 @@ PRIOR_EXAMPLES = 5
 NEIGHBOURS = 25
 #: Votes for the share of toxic examples that each score starts with.
 PRIOR_VOTES = 1.0
-#: Terms in the dense matrix, and texts multiplied with it at a time.
-COMMON, TOGETHER = 512, 64
-KEPT_WORDS = 200_000
+#: Terms that count as common, examples in a block, and texts whose bounds are worked out at a time.
+COMMON, BLOCK, TOGETHER = 512, 16, 64
+#: Above this share of examples still in question, all of them are worked out; that is quicker than picking.
+MANY = 0.1
+#: Cosines are told to five decimals, so that rounding errors decide no rank.
+DIGITS = 5
 
 
-def terms_of(word: bytes) -> Iterator[bytes]:
-    """The word itself, marked by a space, and its beginning."""
-    yield word + b" "
-    if len(word) >= BEGINNING:
-        yield word[:BEGINNING]
+def term_counts(text: str) -> tuple[Counter[bytes], Counter[bytes]]:
+    """How often each word occurs, and each beginning of a word, marked by a star."""
+    found = words(text)
+    return Counter(found), Counter([w[:BEGINNING] + b"*" for w in found if len(w) >= BEGINNING])
 
 
 class Model(NamedTuple):
@@ -61,70 +64,95 @@ class Weights:
     def __init__(self, terms_and_weights: tuple[list[bytes], np.ndarray]):
         terms, self.weights = terms_and_weights
         self.ids = {term: i for i, term in enumerate(terms)}
-        self.known: dict[bytes, tuple[int, ...]] = {}
-
-    def counts(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """The known terms of a text in order, and how often each occurs."""
-        mine, known = Counter(words(text)), self.known
-        if len(known) > KEPT_WORDS:
-            known.clear()
-        for word in {*mine}.difference(known):
-            known[word] = tuple(self.ids[t] for t in terms_of(word) if t in self.ids)
-        terms = [*map(known.__getitem__, mine)]
-        ids = np.fromiter(chain.from_iterable(terms), np.int64)
-        times = np.repeat(np.fromiter(mine.values(), np.int64), np.fromiter(map(len, terms), np.int64))
-        found, at = np.unique(ids, return_inverse=True)
-        return found, np.bincount(at, times, len(found))
 
     def vector(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        found, times = self.counts(text)
+        """The known terms of a text, and their weights."""
+        whole, starts = term_counts(text)
+        n = len(whole) + len(starts)
+        found = np.fromiter(map(self.ids.get, chain(whole, starts), repeat(-1)), np.int64, n)
+        times = np.fromiter(chain(whole.values(), starts.values()), np.float64, n)[found >= 0]
+        found = found[found >= 0]
         values = (1 + np.log(times)) * self.weights[found]
         return found, (values / (math.sqrt(values @ values) or 1)).astype(np.float32)
 
 
 class Index:
-    """All example vectors, by term."""
+    """All example vectors: posting lists of the rarer terms, and blocks with their maxima for the common ones."""
 
     def __init__(self, model: Model):
         self.weights, self.size = Weights((model.terms, model.weights)), len(model.ids)
         self.share, self.names, self.toxic = model.share, model.ids, model.toxic
-        order = np.argsort(model.found, kind="stable")
-        self.examples = np.repeat(np.arange(self.size), model.sizes)[order]
-        self.values = model.values[order]
+        blocks = max(1, -(-self.size // BLOCK))
         self.lengths = np.bincount(model.found, minlength=len(model.terms))
-        self.starts = np.cumsum(self.lengths) - self.lengths
         common = np.argsort(-self.lengths, kind="stable")[:COMMON]
-        self.row = np.full(len(model.terms), -1)
-        self.row[common] = np.arange(len(common))
-        self.dense = np.zeros((COMMON, self.size), np.float32)
-        for row, term in enumerate(common):
-            at = slice(self.starts[term], self.starts[term] + self.lengths[term])
-            self.dense[row, self.examples[at]] = self.values[at]
-
-    def cosines(self, texts: list[str]) -> Iterator[np.ndarray]:
-        """The cosine of each text with every example."""
-        for first in range(0, len(texts), TOGETHER):
-            vectors = [self.weights.vector(t) for t in texts[first : first + TOGETHER]]
-            common = np.zeros((TOGETHER, COMMON), np.float32)  # always of one shape, so that company changes no result
-            for i, (found, values) in enumerate(vectors):
-                rows = self.row[found]
-                common[i, rows[rows >= 0]] = values[rows >= 0]
-            for (found, values), sums in zip(vectors, common @ self.dense):
-                rare = self.row[found] < 0
-                found, values = found[rare], values[rare]
-                lengths = self.lengths[found]
-                at = np.arange(lengths.sum()) + np.repeat(self.starts[found] - np.cumsum(lengths) + lengths, lengths)
-                yield sums + np.bincount(self.examples[at], self.values[at] * np.repeat(values, lengths), self.size)
+        self.column = np.full(len(model.terms), -1)
+        self.column[common] = np.arange(len(common))
+
+        owner, column = np.repeat(np.arange(self.size), model.sizes), self.column[model.found]
+        self.common = np.zeros((blocks * BLOCK, COMMON), np.float32)
+        self.common[owner[column >= 0], column[column >= 0]] = model.values[column >= 0]
+        # Examples with the same strongest terms lie side by side, so that the maxima of a block are near its members.
+        strongest = np.argsort(-self.common[: self.size], axis=1, kind="stable")[:, :3]
+        self.order = np.lexsort(strongest.T[::-1])
+        self.common[: self.size] = self.common[self.order]
+        self.maxima = np.ascontiguousarray(self.common.reshape(blocks, BLOCK, COMMON).max(1).T)
+        place = np.empty(self.size, np.int64)
+        place[self.order] = np.arange(self.size)
+
+        self.lengths[common] = 0
+        rare = np.flatnonzero(column < 0)
+        rare = rare[np.argsort(model.found[rare], kind="stable")]
+        self.examples, self.values = place[owner[rare]], model.values[rare]
+        self.starts = np.cumsum(self.lengths) - self.lengths
+
+    def _from_rare(self, found: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """What the rarer terms of a text add to its cosine with each example."""
+        starts, lengths = self.starts[found], self.lengths[found]
+        ranges = [slice(a, b) for a, b in zip(starts.tolist(), (starts + lengths).tolist()) if a < b]
+        if not ranges:
+            return np.zeros(len(self.common))
+        of = np.concatenate([self.examples[r] for r in ranges])
+        return np.bincount(of, np.concatenate([self.values[r] for r in ranges]) * np.repeat(values, lengths), len(self.common))
 
     def nearest(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The NEIGHBOURS nearest examples of each text that share a term with it, and their cosines."""
-        for cosines in self.cosines(texts):
-            # Of equally near examples, the first ones count.
-            ranks = np.rint(cosines * 1e5).astype(np.int64) * self.size - np.arange(self.size)
-            best = np.argpartition(-ranks, NEIGHBOURS)[:NEIGHBOURS] if self.size > NEIGHBOURS else np.arange(self.size)
-            best = best[np.argsort(-ranks[best])]
-            near = np.round(cosines[best], 5)
-            yield best[near > 0], near[near > 0]
+        for first in range(0, len(texts), TOGETHER):
+            vectors = [self.weights.vector(t) for t in texts[first : first + TOGETHER]]
+            common = np.zeros((len(vectors), COMMON), np.float32)
+            for row, (found, values) in zip(common, vectors):
+                columns = self.column[found]
+                row[columns[columns >= 0]] = values[columns >= 0]
+            sums = [self._from_rare(*v) for v in vectors]
+            left = [self._in_question(*v) for v in zip(sums, common, common @ self.maxima)]
+            many = [i for i, some in enumerate(left) if len(some) > MANY * self.size]
+            for i, rest in zip(many, common[many] @ self.common.T if many else ()):
+                left[i] = self._best(sums[i] + rest)
+            for rare, row, some in zip(sums, common, left):
+                some = some[self._best(rare[some] + self.common[some] @ row)]
+                yield self._ranked(some, rare[some] + (self.common[some] * row).sum(1, np.float64))
+
+    def _best(self, cosines: np.ndarray) -> np.ndarray:
+        """Places of the NEIGHBOURS greatest cosines, and of all that are as great up to rounding errors."""
+        if len(cosines) <= NEIGHBOURS:
+            return np.arange(len(cosines))
+        return np.flatnonzero(cosines >= np.partition(cosines, -NEIGHBOURS)[-NEIGHBOURS] - 2 * 10**-DIGITS)
+
+    def _in_question(self, rare: np.ndarray, common: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Places of the examples whose greatest possible cosine reaches that of NEIGHBOURS others."""
+        most = (rare.reshape(-1, BLOCK) + bounds[:, None]).ravel()
+        if len(most) <= 2 * NEIGHBOURS:
+            return np.arange(len(most))
+        tried = np.argpartition(most, -2 * NEIGHBOURS)[-2 * NEIGHBOURS :]
+        reached = np.partition(rare[tried] + self.common[tried] @ common, -NEIGHBOURS)[-NEIGHBOURS]
+        return np.flatnonzero(most >= reached - 2 * 10**-DIGITS)
+
+    def _ranked(self, places: np.ndarray, cosines: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The nearest examples and their cosines; of equally near ones, the first count."""
+        near = np.round(cosines, DIGITS)
+        places, near = places[near > 0], near[near > 0]
+        examples = self.order[places]
+        best = np.lexsort((examples, -near))[:NEIGHBOURS]
+        return examples[best], near[best]
 
     def score(self, examples: np.ndarray, cosines: np.ndarray) -> float:
         """The share of toxic examples among the nearest; nearer examples weigh more."""
@@ -137,7 +165,7 @@ def _term_counts(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     seen, toxic = Counter(), Counter()
     for batch in batches:
         for text, label in zip(batch["text"], batch["toxic"], strict=True):
-            terms = {t for word in {*words(text or "")} for t in terms_of(word)}
+            terms = [*chain(*term_counts(text or ""))]
             seen.update(terms)
             if label:
                 toxic.update(terms)
@@ -145,7 +173,7 @@ def _term_counts(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def fit(documents: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id", toxic: str = "toxic") -> Model:
-    """Fit on at most MAX_EXAMPLES labelled texts, with every term they hold; term weights cover all documents.
+    """Fit on at most MAX_EXAMPLES labelled texts, with every term they hold; term weights come from them too.
 
     Labels that are null, or have no document, are left out. Without any label, all scores are 0.
     """
@@ -164,22 +192,8 @@ def fit(documents: DataFrame, labels: DataFrame, text: str = "text", key: str =
     counts = examples.select("text", "toxic").mapInPandas(_term_counts, "term binary, n long, bad long")
     counts = counts.groupBy("term").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")).toArrow().sort_by("term")
     terms, n, bad = counts["term"].to_pylist(), counts["n"].to_numpy(), counts["bad"].to_numpy()
-    plain = Shared(spark, (terms, np.ones(len(terms))), Weights)
-
-    def frequencies(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total, seen = 0, np.zeros(len(plain.get().weights), np.int64)
-        for batch in batches:
-            total += len(batch)
-            for t in batch["text"]:
-                seen[plain.get().counts(t or "")[0]] += 1
-        some = np.flatnonzero(seen)
-        yield pd.DataFrame({"term": [-1, *some], "n": [total, *seen[some]]})
-
-    rows = texts.select("text").mapInPandas(frequencies, "term int, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
-    seen = np.zeros(len(terms) + 1)
-    seen[rows["term"].to_numpy()] = rows["n"].to_numpy()  # the last place, -1, has the number of documents
     leaning = (bad + PRIOR_EXAMPLES * share) / (n + PRIOR_EXAMPLES) / share
-    idf = np.log((2 + seen[-1]) / (1 + seen[:-1]))
+    idf = np.log((2 + size["n"]) / (1 + n))
     fitted = idf * leaning**2
     weights = Shared(spark, (terms, fitted), Weights)
 

@@ -1,7 +1,8 @@
 """URL rules, and verdicts for the hosts that no rule covers from the links between hosts.
 
 Trust flows from trusted hosts along their links; distrust flows from blocked hosts back to whoever
-links to them. Both are personalised PageRank, worked out over host edges in Spark.
+links to them, in proportion to the share of a host's links that lead there. Both are personalised
+PageRank, worked out over host edges in Spark.
 """
 
 from __future__ import annotations
@@ -12,12 +13,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storelens.llm.texts import free_name
 from storelens.session import checkpoint_root
 
 DAMPING = 0.85
 MAX_STEPS = 30
 TOLERANCE = 1e-4
-#: A host is blocked if distrust is at least this, and more than its trust. A seed starts with 1.
+#: A host is blocked if distrust is at least this, and more than its trust. Of a host that links to nothing
+#: but seeds, distrust is 0.13 or more, so about two fifths of a host's links must lead to seeds.
 MIN_DISTRUST = 0.05
 _LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?(?:[a-z][a-z0-9+.-]*:)?//([^/?#"'\s>]+)"""
 
@@ -72,18 +75,22 @@ def host_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFr
     return links.where("source != '' and source != target").groupBy("source", "target").agg(F.count("*").alias("links"))
 
 
+def shares(links: DataFrame) -> DataFrame:
+    """(source, target, share): the share of all links of the source that lead to the target."""
+    out = links.groupBy("source").agg(F.sum("links").alias("all"))
+    return links.join(out, "source").select("source", "target", (F.col("links") / F.col("all")).alias("share"))
+
+
 def spread(edges: DataFrame, seeds: DataFrame) -> DataFrame:
-    """(host, score): personalised PageRank along (source, target, links) from the hosts in ``seeds``.
+    """(host, score): personalised PageRank along (source, target, share) from the hosts in ``seeds``.
 
     Every seed starts with 1. Stops when no score moves by more than TOLERANCE, or after MAX_STEPS.
     """
     checkpoint_root(edges.sparkSession)
-    out = edges.groupBy("source").agg(F.sum("links").alias("all"))
-    shares = edges.join(out, "source").select("source", "target", (F.col("links") / F.col("all")).alias("share")).checkpoint()
     start = seeds.select("host", F.lit(1 - DAMPING).alias("score")).checkpoint()
     score = seeds.select("host", F.lit(1.0).alias("score"))
-    for _ in range(MAX_STEPS if not shares.isEmpty() else 0):
-        flow = shares.join(score, shares["source"] == score["host"]).select(
+    for _ in range(MAX_STEPS if not edges.isEmpty() else 0):
+        flow = edges.join(score, edges["source"] == score["host"]).select(
             F.col("target").alias("host"), (DAMPING * F.col("share") * F.col("score")).alias("score"))
         new = start.union(flow).groupBy("host").agg(F.sum("score").alias("score")).checkpoint()
         change = new.withColumnRenamed("score", "new").join(score, "host", "full").agg(
@@ -112,11 +119,14 @@ def judge(pages: DataFrame, url: str = "url", html: str = "html", rules: Sequenc
     hosts = hosts.withColumns({"path": F.lit(""), "whole": F.coalesce(whole, F.lit(""))})
     blocked = hosts.where("whole = 'block'")
     trusted = hosts.where("whole != 'block'").where(F.array_contains(F.array(F.lit(False), *allowed), True))
-    back = edges.select(F.col("target").alias("source"), F.col("source").alias("target"), "links")
-    trust = spread(edges, trusted).withColumnRenamed("score", "_trust")
+    checkpoint_root(pages.sparkSession)
+    forth = shares(edges).checkpoint()
+    back = forth.select(F.col("target").alias("source"), F.col("source").alias("target"), "share")
+    trust = spread(forth, trusted).withColumnRenamed("score", "_trust")
     distrust = spread(back, blocked).withColumnRenamed("score", "_distrust")
     bad = distrust.join(trust, "host", "left").where(
         (F.col("_distrust") >= MIN_DISTRUST) & (F.col("_distrust") > F.coalesce("_trust", F.lit(0.0))))
-    judged = judged.join(bad.select("host", F.lit("block").alias("_host_verdict")), "host", "left")
-    verdict = F.coalesce(F.col("rule.verdict"), F.col("_host_verdict"), F.lit("allow"))
-    return judged.withColumns({"verdict": verdict, "rule": F.col("rule.name")}).drop("_host_verdict")
+    found = free_name(judged, "host_verdict")
+    judged = judged.join(bad.select("host", F.lit("block").alias(found)), "host", "left")
+    verdict = F.coalesce(F.col("rule.verdict"), F.col(found), F.lit("allow"))
+    return judged.withColumns({"verdict": verdict, "rule": F.col("rule.name")}).drop(found)

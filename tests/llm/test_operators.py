@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+import math
 import random
 
 import numpy as np
@@ -114,6 +116,26 @@ def test_every_term_of_the_examples_counts_for_toxicity(spark):
     assert {r["toxicity"] for r in toxicity.score(examples.limit(3), unlabelled).collect()} == {0.0}
 
 
+def test_nearest_examples_equal_a_full_comparison():
+    rng = random.Random(8)
+    texts = [" ".join(rng.choices(WORDS[: 40 + i % 360], k=rng.randint(0, 90))) for i in range(900)]
+    texts += texts[:40] + ["", "unknown"]
+    counts = [dict(itertools.chain(*(c.items() for c in toxicity.term_counts(t)))) for t in texts]
+    terms = sorted({t for c in counts for t in c})
+    weights = toxicity.Weights((terms, np.linspace(1, 9, len(terms)) ** 2))
+    vectors = [weights.vector(t) for t in texts]
+    model = toxicity.Model(terms, weights.weights, 0.5, [*map(str, range(len(texts)))], np.zeros(len(texts)), np.array([len(f) for f, _ in vectors]),
+                           np.concatenate([f for f, _ in vectors]), np.concatenate([v for _, v in vectors]))
+    full = np.zeros((len(texts), len(terms)))
+    for row, c in zip(full, counts):
+        row[[terms.index(t) for t in c]] = [(1 + math.log(n)) * weights.weights[terms.index(t)] for t, n in c.items()]
+        row /= np.linalg.norm(row) or 1
+    for (found, cosines), row in zip(toxicity.Index(model).nearest(texts), full):
+        want = full @ row
+        best = np.sort(want[want > 5e-6])[::-1][: toxicity.NEIGHBOURS]
+        assert np.allclose(cosines, best, atol=2e-5) and np.allclose(want[found], cosines, atol=2e-5) and len({*found}) == len(best)
+
+
 def test_leaks_are_found_cut_and_explained(spark, odd):
     item = prose(20, 25)
     benchmark = spark.createDataFrame([("a", item), ("b", "Two Words"), ("c", None), ("d", "!!")], "item_id string, text string")
@@ -142,6 +164,29 @@ def test_distrust_flows_back_along_links(spark):
         "http://fine.com/de/b": "allow", None: "allow", "no host": "allow"}
 
 
+def test_one_bad_link_among_many_blocks_no_host(spark):
+    news = ("http://news.com/a", '<a href="http://x.com/1">' * 200 + '<a href="http://bad.net/1">')
+    farm = ("http://farm.com/a", '<a href="http://x.com/1">' + '<a href="http://bad.net/1">' * 200)
+    behind = ("http://behind.com/a", '<a href="http://farm.com/a">')
+    pages = spark.createDataFrame([(*p, "kept") for p in (news, farm, behind, behind)], "url string, html string, host_verdict string")
+    judged = url_filter.judge(pages)
+    assert [(r["url"][7:11], r["verdict"], r["host_verdict"]) for r in judged.orderBy("url").collect()] == [
+        ("behi", "block", "kept"), ("behi", "block", "kept"), ("farm", "block", "kept"), ("news", "allow", "kept")]
+    assert url_filter.judge(pages.limit(0)).count() == 0
+
+
+def test_spread_equals_plain_pagerank(spark):
+    rng = random.Random(3)
+    links = {(a, b): rng.randint(1, 9) for a in "abcdefgh" for b in rng.sample("abcdefgh", 3) if a != b}
+    edges = url_filter.shares(spark.createDataFrame([(a, b, n) for (a, b), n in links.items()], "source string, target string, links long"))
+    got = {r["host"]: r["score"] for r in url_filter.spread(edges, spark.createDataFrame([("a",), ("c",)], "host string")).collect()}
+    out = {a: sum(n for (x, _), n in links.items() if x == a) for a in "abcdefgh"}
+    want = {h: float(h in "ac") for h in "abcdefgh"}
+    for _ in range(100):
+        want = {h: 0.15 * (h in "ac") + 0.85 * sum(want[a] * n / out[a] for (a, b), n in links.items() if b == h) for h in want}
+    assert all(got.get(h, 0) == pytest.approx(want[h], abs=2e-3) for h in want)
+
+
 def test_main_text_leaves_boilerplate_out():
     page = """<header>Site</header><nav><a href=/>Home</a></nav><article><h1>Title &amp; more</h1><p>First <b>text</b>
     here<br>goes on<p>Second<div class="ad">Buy!</div></article><div id="comments"><p>I disagree</p></div><footer>(c)</footer>"""
