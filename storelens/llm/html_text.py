@@ -47,6 +47,8 @@ LINKS_ONLY = -3
 LONG_TEXT, LONG_TEXT_WORDS = 2, 12
 SHORT_TEXT = 0.5
 NEXT_BLOCK, SAME_PARENT = 0.5, 1.0
+#: Blocks below this score are boilerplate by their own markup. They say nothing about the blocks beside them.
+PLAIN_BOILERPLATE = -6
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""", re.S)
 _ATTRIBUTE = re.compile(r"""([^\s=/"'>]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>]++)))?""")
@@ -247,7 +249,7 @@ def content_side(scores: list[float], edges: dict[tuple[int, int], float]) -> li
 
 def main_text(html: str) -> str:
     """The blocks labelled as content, joined by blank lines."""
-    found = blocks(html)
+    found = [b for b in blocks(html) if b.score > PLAIN_BOILERPLATE]
     edges: dict[tuple[int, int], float] = {}
     last_of: dict[int, int] = {}
     for i, block in enumerate(found):

@@ -194,6 +194,19 @@ def test_main_text_leaves_boilerplate_out():
     assert html_text.main_text("") == ""
 
 
+def test_main_text_needs_no_wrapper():
+    story, short = " ".join(f"story{i}" for i in range(60)), "Two short words here."
+    for page, want in ((f"<p>{story}</p>", story), (f"<h1>Title</h1><p>{story}</p>", f"Title\n\n{story}"), (f"<p>{short}</p>" * 2, f"{short}\n\n{short}")):
+        assert html_text.main_text(f"<nav><a href=/>Home</a></nav>{page}<footer>(c)</footer>") == want
+
+
+def test_pages_keep_their_other_columns(spark):
+    pages = spark.createDataFrame([(1, None, "a"), (2, "", "b"), (3, "<p>Some words", "c"), (3, "<p>Some words", "c")], "page_id long, html string, text_ string")
+    assert [tuple(r) for r in html_text.extract(pages).orderBy("page_id").select("page_id", "text", "text_").collect()] == [
+        (1, "", "a"), (2, "", "b"), (3, "Some words", "c"), (3, "Some words", "c")]
+    assert html_text.extract(pages.limit(0)).count() == 0
+
+
 def test_main_text_is_found_inside_wrappers_named_like_boilerplate():
     story, remark, teaser = (" ".join(f"{w}{i}" for i in range(n)) for w, n in (("story", 60), ("remark", 30), ("teaser", 20)))
     others = f'<div class="related"><article><p>{teaser}</p></article></div>' * 5 + f'<div id="comments"><article class="comment-body"><p>{remark}</p></article></div>' * 5
