@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from storelens.llm.components import components
 from storelens.llm.fingerprints import mix, word_sets
-from storelens.llm.texts import IdFilter, Shared, free_shuffles, prepare_session, slices, with_result
+from storelens.llm.texts import IdFilter, Shared, drop_table, free_shuffles, prepare_session, slices, with_result
 from storelens.session import scratch_dir
 
 SHINGLE = 5
@@ -30,6 +30,8 @@ LEAST_LOAD = 1.2
 #: Texts sampled to learn which shingles are common, and the share of texts that makes them so.
 SAMPLE_ROWS = 4_000
 COMMON_SHARE = 0.005
+#: Keys of this many bytes in all are sent to every executor, so that whole texts need no shuffle.
+SENT_KEYS = 64 << 20
 #: Columns of a set's sketch, 64 bits each.
 SKETCH = ("s0", "s1", "s2", "s3")
 
@@ -182,6 +184,8 @@ def similar_sets(texts: DataFrame, sketches: DataFrame) -> DataFrame:
     other = rows.select("signature", *[F.col(c).alias(f"{c}_b") for c in ("id", "n", "c", *SKETCH)])
     rest = rows.join(other, "signature").where((F.col("c") < F.col("c_b")) & _near_in_size("n", "n_b") & _may_be_alike())
     rest = rest.select(F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b")).distinct().join(tried, ["a", "b"], "left_anti").checkpoint()
+    drop_table(spark, path)
+    free_shuffles(spark)
     return components(links.union(_linked(texts, rest))) if not rest.isEmpty() else joined
 
 
@@ -216,5 +220,7 @@ def keep_one(documents: DataFrame, text: str = "text", key: str = "doc_id") -> D
     Rows with equal keys stay or go together, and rows without a key stay.
     """
     groups = group_similar(documents, text, key)
-    copies = groups.groupBy(key).agg(F.min(F.col(key) != F.col("component_id")).alias("copy")).where("copy")
-    return documents.join(copies.select(key), key, "left_anti").select(documents.columns)
+    copies = groups.groupBy(key).agg(F.min(F.col(key) != F.col("component_id")).alias("copy")).where("copy").select(key).checkpoint()
+    free_shuffles(documents.sparkSession)
+    size = copies.agg(F.sum(16 + F.octet_length(F.col(key).cast("string")))).first()[0] or 0
+    return documents.join(F.broadcast(copies) if size <= SENT_KEYS else copies, key, "left_anti").select(documents.columns)

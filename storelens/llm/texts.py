@@ -76,6 +76,12 @@ def free_shuffles(spark: SparkSession) -> None:
     spark.sparkContext._jvm.System.gc()
 
 
+def drop_table(spark: SparkSession, made: str) -> None:
+    """Delete an intermediate table that this run has written to a folder of its own and no longer reads."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(made)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def prepare_session(spark: SparkSession) -> None:
     """Make checkpoints and functions on the executors work."""
     checkpoint_root(spark)
