@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 from storelens import schemas
+from storelens.operators import mapping as M
+from storelens.operators import marts
 from storelens.operators import sessions as S
 from storelens.plans.ingest import LANDED_SESSIONS, one_row_per_session
 
@@ -32,3 +34,13 @@ def test_landed_sessions_are_grouped_by_brand_and_day_once(spark):
     counts = landed.groupBy("brand", "date").count()
     assert sum(r["count"] for r in counts.collect()) == 50
     assert "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()
+
+
+def test_snapshot_and_marts_need_no_shuffle_of_sessions(spark):
+    chosen = M.beside_traffic(spark.createDataFrame([("a", "/a/3", "p1", "Tea", "Drinks")], "brand string, path_key string, product_id string, title string, product_type string"))
+    brands = spark.createDataFrame([("a",), ("b",)], "brand string")
+    sessions = S.one_record_per_session_by_day(S.countable(records(spark, [(i, "ab"[i % 2], 3 + i % 5, 9) for i in range(50)]), brands))
+    counted = S.counted_sessions(sessions, brands, require_path=True, one_per_session=True)
+    by_type = marts.type_daily(S.sessions_daily(counted, chosen, with_type=True))
+    assert sum(r["sessions"] for r in by_type.collect()) == 50
+    assert "hashpartitioning(" not in by_type._jdf.queryExecution().executedPlan().toString()
