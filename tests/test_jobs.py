@@ -344,3 +344,17 @@ def test_refresh_from_landed_sessions_matches_raw(spark, d):
         assert spark_rows(_table(raw, name)) == spark_rows(_table(landed, name)), name
     plan = landed._sessions(dt.date(2026, 3, 2), dt.date(2026, 3, 3))._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(date" in plan
+
+
+def test_upgrade_rewrites_rows_where_they_are_read(spark, tmp_path, monkeypatch):
+    from pyspark.sql.classic.dataframe import DataFrame as Classic
+
+    wh = Warehouse(spark, str(tmp_path))
+    old = spark.createDataFrame([("a", dt.date(2026, 3, d), "Home", 2, 1) for d in (3, 4)],
+                                "brand string, date date, landing_page_type string, sessions long, sessions_with_cart_additions long")
+    old.write.partitionBy("brand", "date").parquet(wh.path("type_daily"))
+    hints, hint = [], Classic.hint
+    monkeypatch.setattr(Classic, "hint", lambda df, name, *more: hints.append(name) or hint(df, name, *more))
+    assert wh.upgrade("type_daily", {"product_type": "Unknown"}).count() == 2
+    assert "rebalance" not in hints
+    assert [(r.sessions, r.product_type) for r in wh.read("type_daily").collect()] == [(2, "Unknown")] * 2
