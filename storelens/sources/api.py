@@ -17,6 +17,7 @@ Every response is returned as a landed page row, ready for the decoders.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import importlib
 import json
 import re
@@ -192,12 +193,25 @@ def register(spark) -> None:
     spark.dataSource.register(CatalogPagesSource)
 
 
+def _report_folder(brand: str, date: str, report: str) -> str:
+    return hashlib.sha1("\n".join([brand, date, report]).encode()).hexdigest()
+
+
+def record_reports(pages, path: str) -> None:
+    """Store landed report pages so that ``ReplayTransport`` opens only those of the report it is asked for."""
+    from pyspark.sql import functions as F
+
+    folder = F.sha1(F.concat_ws("\n", "brand", F.date_format("report_date", "yyyy-MM-dd"), "report"))
+    columns = ["run_id", "fetched_at", "page_offset", "attempt", "http_status", "body"]
+    pages.select(*columns, folder.alias("of")).hint("rebalance", "of").write.partitionBy("of").parquet(path)
+
+
 class ReplayTransport:
     """Serves recorded responses from landed page tables instead of calling the API.
 
-    Options: ``report_pages`` and ``catalog_pages`` (Parquet paths). Each task
-    reads only the recorded responses of its own brand (and day), with a filter
-    pushed into the Parquet scan. A report request is answered from the latest
+    Options: ``catalog_pages`` (a Parquet path) and either ``recorded_reports`` (written by ``record_reports``) or
+    ``report_pages`` (a Parquet path, searched whole for every report). A task reads only
+    the recorded responses of its own brand (and day). A report request is answered from the latest
     recorded run of that brand-day and report.
     """
 
@@ -212,17 +226,20 @@ class ReplayTransport:
         if key not in self._recorded:
             import pyarrow.dataset as ds
 
+            path = re.sub("^file:/+", "/", path)
             self._recorded[key] = ds.dataset(path).to_table(filter=flt).to_pandas()
         return self._recorded[key]
 
     def report(self, brand, date, report, offset, attempt):
         import pyarrow.dataset as ds
 
-        t = self._responses(
-            ("report", brand, date, report), self.options["report_pages"],
-            (ds.field("brand") == brand) & (ds.field("report") == report)
-            & (ds.field("report_date") == dt.date.fromisoformat(date)),
-        )
+        if "recorded_reports" in self.options:
+            path, flt = f"{self.options['recorded_reports']}/of={_report_folder(brand, date, report)}", None
+        else:
+            path = self.options["report_pages"]
+            flt = ((ds.field("brand") == brand) & (ds.field("report") == report)
+                   & (ds.field("report_date") == dt.date.fromisoformat(date)))
+        t = self._responses(("report", brand, date, report), path, flt)
         if t.empty:
             return 404, None, {}
         run = t.sort_values(["fetched_at", "run_id"]).iloc[-1]["run_id"]

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pandas as pd
 from pyspark.sql import functions as F
 
 from storelens.plans import reports as R
-from storelens.sources.api import is_throttled, next_link, report_row_count
+from storelens.sources.api import ReplayTransport, is_throttled, next_link, record_reports, report_row_count
 from tests.conftest import data_dir
 
 
@@ -47,3 +49,18 @@ def test_replayed_catalog_fetch(spark):
     usable = {r.brand for r in R.usable_brands(spark, d).collect()}
     assert {r.brand for r in got.select("brand").distinct().collect()} <= usable
     assert got.where("http_status = 200").count() >= 1
+
+
+def test_replay_opens_only_the_report_that_is_asked_for(spark, tmp_path):
+    # Made-up responses; the folder of the second report is spoilt to show that it isn't opened.
+    day, at = dt.date(2026, 3, 2), dt.datetime(2026, 3, 3, 1)
+    rows = [("r1", "a", day, "daily", at, 0, 1, 200, "old"), ("r2", "a", day, "daily", at + dt.timedelta(hours=1), 0, 1, 200, "new"),
+            ("r3", "a", day, "hourly_total", at, 0, 1, 200, "other")]
+    record_reports(spark.createDataFrame(rows, "run_id string, brand string, report_date date, report string, fetched_at timestamp, "
+                                               "page_offset int, attempt int, http_status int, body string"), str(tmp_path / "r"))
+    replay = ReplayTransport({"recorded_reports": f"file:{tmp_path}/r"})
+    for part in tmp_path.glob("r/of=*/*.parquet"):
+        if "r3" in pd.read_parquet(part).run_id.tolist():
+            part.write_bytes(b"spoilt")
+    assert replay.report("a", "2026-03-02", "daily", 0, 1)[:2] == (200, "new")
+    assert replay.report("a", "2026-03-02", "daily", 1000, 1)[0] == 404
