@@ -331,9 +331,10 @@ class StoreJobs:
         m = self.model
         grid = B.brand_day_grid(m.usable_brands, start, end)
         chosen = M.beside_traffic(self.chosen_mapping())
-        daily_rows = m.report_rows("daily", (s, e)).checkpoint()
-        detail_rows = m.report_rows("hourly_detail", (s, e)).checkpoint()
-        total_rows = m.report_rows("hourly_total", (s, e)).checkpoint()
+        # Responses are parsed once: the rows and the runs, empty ones too, come from the same pass.
+        parsed = {r: m.report_rows(r, (s, e), empty_runs=True).checkpoint() for r in ("daily", "hourly_detail", "hourly_total")}
+        runs = {r: df.select(F.col("run_brand").alias("brand"), "date").distinct().checkpoint() for r, df in parsed.items()}
+        daily_rows, detail_rows, total_rows = (df.where(F.col("row_index").isNotNull()).drop("run_brand") for df in parsed.values())
         rejected = reduce(DataFrame.unionByName, [
             r.where(F.col("reason").isNotNull()).select("fetch_id", "row_index", "run_id", "brand", "date", "report",
                                                         "reason")
@@ -345,8 +346,6 @@ class StoreJobs:
         orders = O.daily_product_orders(self._lines(s, e))
         lines = self._lines(s, e).where(O.placeable())
         rollup = P.product_hourly(P.hourly_product_traffic(detail), O.hourly_product_sales(lines))
-        runs = {r: m.report_runs(r, (s, e)).select("brand", "date").checkpoint()
-                for r in ("daily", "hourly_detail", "hourly_total")}
         summary = S.report_summary(total_rows, runs["hourly_total"])
         plan = [
             ("sessions_daily", snapshot, runs["daily"]),

@@ -215,3 +215,15 @@ def test_numbers_keep_their_spelling_and_null_errors_are_none(spark):
     got = {(r.fetch_id, r.row_index): (r.sessions, r.hour_of_day) for r in RP.decode_report_pages(classified).collect()}
     assert got == {(i, n): cells for i in (0, 1) for n, cells in enumerate([("3.0", "1e2"), ("3.50", "07"), ("true", None)])}
     assert {r.run_id: r.complete for r in RP.audit_report_pages(classified).collect()} == {0: True, 1: True, 2: False}
+
+
+def test_complete_runs_without_rows_are_told(spark):
+    from storelens.sources import report_pages as RP
+
+    cells = ", ".join(f"{f} string" for f in REPORT_FIELDS)
+    row = ("f1", 0, "full", "a", "daily", 0, *["1"] * len(REPORT_FIELDS))
+    decoded = spark.createDataFrame([row], f"fetch_id string, row_index int, run_id string, brand string, report string, page_offset int, {cells}")
+    runs = spark.createDataFrame([("a", "2026-03-02", "full"), ("b", "2026-03-02", "empty")], "brand string, date string, run_id string")
+    got = RP.report_rows(decoded, runs, with_hour=False, empty_runs=True)
+    assert {(r.run_brand, r.date, r.row_index) for r in got.collect()} == {("a", "2026-03-02", 0), ("b", "2026-03-02", None)}
+    assert RP.report_rows(decoded, runs, with_hour=False).count() == 1
