@@ -33,7 +33,9 @@ COMMON_SHARE = 0.005
 #: Keys of this many bytes in all are sent to every executor, so that whole texts need no shuffle.
 SENT_KEYS = 64 << 20
 #: Columns of a set's sketch, 64 bits each.
-SKETCH = ("s0", "s1", "s2", "s3")
+SKETCH = tuple(f"s{i}" for i in range(16))
+#: A set's most shared signatures, by which a pair that shares several is compared once.
+MOST_SHARED = 16
 
 
 def _digest(shingles: np.ndarray) -> int:
@@ -42,7 +44,7 @@ def _digest(shingles: np.ndarray) -> int:
 
 
 def _sketch(shingles: np.ndarray) -> list[int]:
-    """For each of 256 buckets, whether it holds an odd number of the shingles.
+    """For each of 1,024 buckets, whether it holds an odd number of the shingles.
 
     Every bit in which two sketches differ stands for at least one shingle that only one of the sets has.
     """
@@ -138,6 +140,24 @@ def _may_be_alike() -> Column:
     return (100 + PERCENT) * differ <= (100 - PERCENT) * (F.col("n") + F.col("n_b"))
 
 
+def _candidates(rows: DataFrame) -> DataFrame:
+    """The pairs (a, b) of sets that share a signature and may be linked, but are in different groups so far.
+
+    ``rows`` (signature, its number of ``sets``, id, n, group c, columns of SKETCH) holds each set once for a signature.
+    Large texts that are somewhat alike share hundreds of signatures. These are ordered, the most shared first, and a
+    pair is left to an earlier one that both sets have among their most shared. So none is lost: the first signature
+    that a pair shares has no such earlier one.
+    """
+    order = Window.partitionBy("id").orderBy(F.desc("sets"), "signature")
+    rows = rows.withColumn("rank", F.row_number().over(order))
+    most = F.collect_list(F.when(F.col("rank") <= MOST_SHARED, F.col("signature")))
+    rows = rows.withColumn("earlier", most.over(order.rowsBetween(Window.unboundedPreceding, -1))).drop("sets", "rank")
+    other = rows.select("signature", *[F.col(c).alias(f"{c}_b") for c in rows.columns if c != "signature"])
+    pairs = rows.join(other, "signature").where(
+        (F.col("c") < F.col("c_b")) & _near_in_size("n", "n_b") & _may_be_alike() & ~F.arrays_overlap("earlier", "earlier_b"))
+    return pairs.select(F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b"))
+
+
 def similar_sets(texts: DataFrame, sketches: DataFrame) -> DataFrame:
     """(id, component) of all shingle sets in column ``text`` that are linked with another one.
 
@@ -165,7 +185,8 @@ def similar_sets(texts: DataFrame, sketches: DataFrame) -> DataFrame:
     rows = texts.mapInPandas(signed, "signature long, id long, n int")
     rows = rows.withColumns({"first": F.min(F.struct("id", "n")).over(group), "last": F.max("id").over(group)}).where("first.id != last")
     path = scratch_dir(spark, "signatures")
-    rows.select("signature", "id", "n", F.col("first.id").alias("first"), F.col("first.n").alias("first_n")).write.parquet(path)
+    rows = rows.select("signature", "id", "n", F.col("first.id").alias("first"), F.col("first.n").alias("first_n"))
+    rows.dropDuplicates(["signature", "id"]).write.parquet(path)  # copies in other partitions were signed too
     rows = spark.read.parquet(path)
     free_shuffles(spark)
 
@@ -180,10 +201,8 @@ def similar_sets(texts: DataFrame, sketches: DataFrame) -> DataFrame:
     rows = rows.join(joined, "id", "left").select("signature", "id", "n", F.coalesce("component", "id").alias("c"))
     shared_by = [F.bit_xor(F.xxhash64("id")).alias("x"), F.bit_xor(F.xxhash64(F.lit(1), "id")).alias("y"), F.count("*").alias("sets")]
     buckets = rows.groupBy("signature").agg(F.min("c").alias("low"), F.max("c").alias("high"), *shared_by).where("low != high")
-    rows = rows.join(buckets.groupBy("x", "y", "sets").agg(F.min("signature").alias("signature")), "signature", "left_semi").join(sketches, "id")
-    other = rows.select("signature", *[F.col(c).alias(f"{c}_b") for c in ("id", "n", "c", *SKETCH)])
-    rest = rows.join(other, "signature").where((F.col("c") < F.col("c_b")) & _near_in_size("n", "n_b") & _may_be_alike())
-    rest = rest.select(F.least("id", "id_b").alias("a"), F.greatest("id", "id_b").alias("b")).distinct().join(tried, ["a", "b"], "left_anti").checkpoint()
+    chosen = buckets.groupBy("x", "y", "sets").agg(F.min(F.struct("signature", "sets")).alias("s")).select("s.*")
+    rest = _candidates(rows.join(chosen, "signature").join(sketches, "id")).distinct().join(tried, ["a", "b"], "left_anti").checkpoint()
     drop_table(spark, path)
     free_shuffles(spark)
     return components(links.union(_linked(texts, rest))) if not rest.isEmpty() else joined
