@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import gc
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -17,6 +18,14 @@ from pyspark.sql import functions as F
 from storelens.session import checkpoint_root, ship_package
 
 
+def return_memory() -> None:
+    """Give freed memory back to the system; a worker would keep it for itself from stage to stage."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not every C library has it
+    if trim:
+        trim(0)
+
+
 class Shared:
     """A value that each Python worker builds once, from data that the driver broadcasts.
 
@@ -36,7 +45,7 @@ class Shared:
         stage = context.stageId() if context else None
         for key in [k for k, used_by in cls._used_by.items() if used_by != stage]:
             del cls._built[key], cls._used_by[key]
-        pa.default_memory_pool().release_unused()
+        return_memory()
         return stage
 
     @classmethod
@@ -125,6 +134,7 @@ def with_result(df: DataFrame, name: str, source: str, schema: str, work: Callab
             gc.enable()
             if free:
                 Shared.drop_all()
+                return_memory()
 
     return df.withColumn(name, run(F.col(source).cast("string")))
 

@@ -25,7 +25,7 @@ SHORT = 64
 #: Words, and as many stretches between spaces, whose ids a Python worker keeps; a full store starts anew.
 KEPT = 150_000
 #: Characters of text whose new words are merged together.
-TOGETHER = 2_000_000
+TOGETHER = 500_000
 #: White space that belongs to more than one stretch between spaces.
 _LOOSE_SPACE = regex.compile(r" (?:\s|$)")
 _NONE = 1 << 60
