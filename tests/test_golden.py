@@ -69,9 +69,14 @@ def _rows(df, cols):
     return sorted((tuple(r) for r in df.select(*cols).collect()), key=str)
 
 
+def _typed(snapshot, chosen):
+    """The snapshot with the product type of each row, which the marts start from."""
+    return attach_products(snapshot.drop("product_id", "product_title"), chosen, True)
+
+
 def test_type_daily(parts):
     chosen, _, snapshot, _ = parts
-    got = _rows(marts.type_daily(snapshot, chosen),
+    got = _rows(marts.type_daily(_typed(snapshot, chosen)),
                 ["landing_page_type", "product_type", "sessions", "sessions_with_cart_additions", "add_to_cart_rate"])
     assert got == sorted([
         ("Product", "Kitchen", 643, 24, D("0.0373")),
@@ -82,7 +87,7 @@ def test_type_daily(parts):
 
 def test_path_daily(parts):
     chosen, _, snapshot, lines = parts
-    got = _rows(marts.path_daily(snapshot, chosen, O.daily_product_orders(lines)),
+    got = _rows(marts.path_daily(_typed(snapshot, chosen), O.daily_product_orders(lines)),
                 ["landing_page_path", "product_id", "sessions", "sessions_with_cart_additions", "add_to_cart_rate",
                  "add_to_cart_rate_pct", "conversion_rate_pct"])
     assert got == sorted([
@@ -96,7 +101,7 @@ def test_path_daily(parts):
 
 def test_campaign_daily(parts):
     chosen, _, snapshot, lines = parts
-    got = _rows(marts.campaign_daily(snapshot, chosen, O.daily_product_orders(lines)),
+    got = _rows(marts.campaign_daily(_typed(snapshot, chosen), O.daily_product_orders(lines)),
                 ["landing_page_path", "utm_campaign", "product_id", "referrer_name", "sessions",
                  "sessions_with_cart_additions", "add_to_cart_rate_pct", "conversion_rate_pct"])
     assert got == sorted([
