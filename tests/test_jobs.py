@@ -358,3 +358,19 @@ def test_upgrade_rewrites_rows_where_they_are_read(spark, tmp_path, monkeypatch)
     assert wh.upgrade("type_daily", {"product_type": "Unknown"}).count() == 2
     assert "rebalance" not in hints
     assert [(r.sessions, r.product_type) for r in wh.read("type_daily").collect()] == [(2, "Unknown")] * 2
+
+
+def test_upgrade_keeps_no_second_copy_of_the_rows(spark, tmp_path, monkeypatch):
+    from pyspark.sql.classic.dataframe import DataFrame as Classic
+
+    wh = Warehouse(spark, str(tmp_path))
+    old = spark.createDataFrame([(b, dt.date(2026, 3, d), t, d, 1) for b in "ab" for d in (3, 4) for t in ("Home", None)],
+                                "brand string, date date, landing_page_type string, sessions long, sessions_with_cart_additions long")
+    old.write.partitionBy("brand", "date").parquet(wh.path("type_daily"))
+    kept, checkpoint, persist = [], Classic.checkpoint, Classic.persist
+    monkeypatch.setattr(Classic, "checkpoint", lambda df, *a: kept.append(df.columns) or checkpoint(df, *a))
+    monkeypatch.setattr(Classic, "persist", lambda df, *a: kept.append(df.columns) or persist(df, *a))
+    wh.upgrade("type_daily", {"product_type": "Unknown"})
+    assert kept == [["brand", "date"]]
+    got = wh.read("type_daily")
+    assert got.select(*old.columns).exceptAll(old).isEmpty() and got.where("product_type = 'Unknown'").count() == 8
