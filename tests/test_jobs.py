@@ -65,11 +65,11 @@ def test_a_stopped_job_goes_on_where_it_stopped(spark, d, monkeypatch, job, outp
     stopped = StoreJobs(spark, d, tempfile.mkdtemp(prefix="wh-"))
     replace, calls = Warehouse.replace_days, []
 
-    def fail_on_the_second_day(self, df, name, *args):
+    def fail_on_the_second_day(self, df, name, *args, **options):
         calls.append(name)
         if len(calls) == len(outputs) + 2:
             raise RuntimeError("stopped by the test")
-        return replace(self, df, name, *args)
+        return replace(self, df, name, *args, **options)
 
     monkeypatch.setattr(Warehouse, "replace_days", fail_on_the_second_day)
     with pytest.raises(RuntimeError):
