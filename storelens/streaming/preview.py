@@ -20,7 +20,7 @@ from storelens import schemas
 from storelens.functions.expressions import local_date, local_hour
 from storelens.operators.brands import keep_brands
 from storelens.operators.sessions import COUNTED_CLASSES
-from storelens.session import DEFAULT_TZ
+from storelens.session import DEFAULT_TZ, shuffle_partitions
 
 PREVIEW = schemas.make_schema(
     ("brand", schemas.T.StringType(), False),
@@ -59,11 +59,16 @@ def sessions_by_hour_stream(records: DataFrame, brands: DataFrame, lateness: str
 
 
 def run_preview(spark: SparkSession, source: str, brands: DataFrame, output: str, checkpoint: str,
-                lateness: str = "2 hours", tz: str = DEFAULT_TZ, files_per_batch: int = 1) -> DataFrame:
+                lateness: str = "2 hours", tz: str = DEFAULT_TZ, files_per_batch: int = 1,
+                state_partitions: int | None = None) -> DataFrame:
     """Drain the session files under ``source`` through the preview and return the latest counts per key.
 
     Files are taken oldest first, ``files_per_batch`` per micro-batch; the
     checkpoint lets a restarted run continue where it stopped.
+
+    The state is kept in ``state_partitions`` parts, by default as many as the session shuffles into. Each
+    part is saved after every micro-batch, which takes its time even for a few rows, so choose the number by
+    the records of a micro-batch. A restarted run keeps the number that its checkpoint began with.
     """
     records = (
         spark.readStream.schema(schemas.WEB_SESSIONS)
@@ -77,13 +82,14 @@ def run_preview(spark: SparkSession, source: str, brands: DataFrame, output: str
             f"{output}/batch_id={batch_id}"
         )
 
-    q = (
+    stream = (
         counts.writeStream.outputMode("update")
         .foreachBatch(store)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start()
     )
+    with shuffle_partitions(spark, state_partitions):
+        q = stream.start()  # a stream keeps the settings that it was started with
     q.awaitTermination()
     return latest_preview(spark, output)
 
